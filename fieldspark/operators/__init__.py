@@ -1 +1 @@
-"""Generic DataFrame operators: latest version, interval islands, type-2 history, next-event probes, checks."""
+"""Generic relational operators: latest row per key, interval merging and next-event lookups."""

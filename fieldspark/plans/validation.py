@@ -292,8 +292,6 @@ def _dynamic_issues(name: str, df: DataFrame) -> Column:
     elif name == "case_status_history":
         items.append(_issue("changed_at", INVALID_TIMESTAMP_ORDER,
                             F.col(_typed("changed_at")) < parent("case_id", _typed("created_at"))))
-        items.append(_issue("new_status", INVALID_STATUS_TRANSITION, F.col("_first_event")
-                            & ((fc.text("previous_status") != "") | (fc.text("new_status") != "OPEN"))))
     elif name == "service_orders":
         case_asset = parent("case_id", "asset_id")
         items.append(_issue("asset_id", INCONSISTENT_RELATIONSHIP, parent("case_id", "found")
@@ -361,47 +359,80 @@ def _validate_table(rows: DataFrame, name: str, parents: dict[str, DataFrame]) -
     return _first_failure(_failing(name, with_parents))
 
 
-def _history_round(rows: DataFrame, parents: dict[str, DataFrame], settled_rej: DataFrame,
-                   alive_rej: DataFrame, round_no: int) -> DataFrame:
-    """One round of the status history, whose first-event rule depends on its own rows."""
-    settled = settled_rej.select(C.SOURCE_FILE, C.SOURCE_ROW, F.lit(False).alias("settled"))
-    alive = alive_rej.select(C.SOURCE_FILE, C.SOURCE_ROW, F.lit(False).alias("alive"))
-    state = (
-        rows.join(settled, list(C.LINEAGE), "left").join(alive, list(C.LINEAGE), "left")
-        .withColumn("settled", F.coalesce("settled", F.lit(True)))
-        .withColumn("alive", F.coalesce("alive", F.lit(True)))
-    )
-    order = [fc.text("changed_at"), F.col(C.SOURCE_FILE), F.col(C.SOURCE_ROW)]
-    before = Window.partitionBy("case_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_batch = F.min(F.when(F.col("settled"), F.col(X.BATCH_DATE))).over(before)
-    same_batch = Window.partitionBy("case_id", X.BATCH_DATE).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    alive_before = F.count(F.when(F.col("alive"), 1)).over(same_batch)
-    state = state.withColumn(
-        "_first_event",
-        (earlier_batch.isNull() | (earlier_batch >= F.col(X.BATCH_DATE))) & (alive_before == 0),
-    ).where(F.col("alive")).withColumn("_round", F.lit(round_no).cast("bigint"))
-    return _failing("case_status_history", _attach_parents(state, "case_status_history", parents))
+_SCAN_SCHEMA = "source_file string, source_row bigint, round bigint, first_event_issue boolean"
+
+
+def _first_event_scan(pdf):
+    """Rejection rounds of one case's status events under the first-event rule.
+
+    Batches are taken in order. Within a batch the case's events are sorted by
+    `changed_at` text, then file order; an event is the case's first while every
+    event before it in the batch has been removed and no accepted event of an
+    earlier batch sorts at or before it. A first event that does not open the
+    case (no previous status, new status OPEN) fails in the round it becomes
+    first; any event may also fail earlier for its other issues (`other_round`).
+    """
+    import pandas as pd
+
+    out = []
+    accepted_min = None
+    pdf = pdf.sort_values(["batch_date", "changed_text", "source_file", "source_row"])
+    for _, batch in pdf.groupby("batch_date", sort=True):
+        removed_max = 0
+        chain_open = True
+        newly_accepted = []
+        for row in batch.itertuples(index=False):
+            other = None if pd.isna(row.other_round) else int(row.other_round)
+            can_be_first = chain_open and (accepted_min is None or row.changed_text < accepted_min)
+            final, issue = other, False
+            if can_be_first:
+                becomes_first = removed_max + 1
+                bad = row.bad_first
+                if bad and (other is None or other >= becomes_first):
+                    final, issue = becomes_first, True
+                if final is None:
+                    chain_open = False
+                else:
+                    removed_max = max(removed_max, final)
+            if final is None:
+                newly_accepted.append(row.changed_text)
+            else:
+                out.append((row.source_file, int(row.source_row), final, issue))
+        if newly_accepted:
+            m = min(newly_accepted)
+            accepted_min = m if accepted_min is None else min(accepted_min, m)
+    return pd.DataFrame(out, columns=["source_file", "source_row", "round", "first_event_issue"])
 
 
-def _history_cascade(rows: DataFrame, parents: dict[str, DataFrame], spark: SparkSession,
-                     settled_rej: DataFrame | None) -> DataFrame:
-    """Rounds of the status history until none rejects anything new.
+def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rejected status events: their own and parent issues plus the first-event rule.
 
-    Parents change up to one round after their last removal; after that only
-    the history's own first-event rule can still peel events.
+    The rule peels a case's events one per round, so instead of looping rounds
+    on the driver each case's events are scanned once, grouped by case.
     """
-    last_parent_round = parents["customer_cases"].agg(F.max("_rround")).first()[0] or 0
-    rejected = cut(_empty_rejected(spark))
-    round_no = 0
-    while True:
-        round_no += 1
-        new = cut(_history_round(rows, parents, rejected if settled_rej is None else settled_rej,
-                                 rejected, round_no))
-        if new.isEmpty() and round_no > last_parent_round:
-            return rejected
-        rejected = cut(rejected.unionByName(new))
+    name = "case_status_history"
+    other = _validate_table(rows, name, parents)
+    scan_in = rows.join(
+        other.select(C.SOURCE_FILE, C.SOURCE_ROW, F.col("round").alias("other_round")), list(C.LINEAGE), "left"
+    ).select(
+        fc.text("case_id").alias("case_id"), X.BATCH_DATE, C.SOURCE_FILE, C.SOURCE_ROW,
+        fc.text("changed_at").alias("changed_text"), "other_round",
+        ((fc.text("previous_status") != "") | (fc.text("new_status") != "OPEN")).alias("bad_first"),
+    )
+    scanned = scan_in.groupBy("case_id").applyInPandas(_first_event_scan, _SCAN_SCHEMA)
+    first_issue = F.array(F.struct(F.lit("new_status").alias("field"),
+                                   F.lit(INVALID_STATUS_TRANSITION).alias("code"))).cast(ISSUE_TYPE)
+    joined = scanned.join(
+        other.select(C.SOURCE_FILE, C.SOURCE_ROW, F.col("round").alias("_or"), F.col("issues").alias("_oi")),
+        list(C.LINEAGE), "left",
+    ).join(rows.select(C.SOURCE_FILE, C.SOURCE_ROW, X.BATCH_DATE, "_bkey"), list(C.LINEAGE))
+    own = F.when(F.col("_or") == F.col("round"), F.col("_oi")).otherwise(F.array().cast(ISSUE_TYPE))
+    issues = F.when(F.col("first_event_issue"), F.array_union(own, first_issue)).otherwise(own)
+    return joined.select(
+        F.lit(name).alias("dataset"), X.BATCH_DATE, C.SOURCE_FILE, C.SOURCE_ROW,
+        F.col("_bkey").alias("business_key"), F.col("round").cast("bigint").alias("round"),
+        F.array_sort(issues).alias("issues"),
+    )
 
 
 def _empty_rejected(spark: SparkSession) -> DataFrame:
@@ -412,13 +443,7 @@ def _empty_rejected(spark: SparkSession) -> DataFrame:
     )
 
 
-def _same_records(a: DataFrame, b: DataFrame) -> bool:
-    ka = a.select(C.SOURCE_FILE, C.SOURCE_ROW)
-    kb = b.select(C.SOURCE_FILE, C.SOURCE_ROW)
-    return ka.exceptAll(kb).isEmpty() and kb.exceptAll(ka).isEmpty()
-
-
-def validate(spark: SparkSession, raw: dict[str, DataFrame], max_passes: int = 5) -> ValidationResult:
+def validate(spark: SparkSession, raw: dict[str, DataFrame]) -> ValidationResult:
     """Validate all batches of all twelve datasets with the rejection cascade.
 
     Datasets are taken parents first (the catalogue order), so each one sees
@@ -430,19 +455,12 @@ def validate(spark: SparkSession, raw: dict[str, DataFrame], max_passes: int = 5
     for name in C.DATASET_NAMES:
         parents = {f.references: rounded[f.references] for f in C.dataset(name).foreign_keys}
         if name == "case_status_history":
-            settled = _history_cascade(rows[name], parents, spark, None)
-            for _ in range(max_passes):
-                replay = _history_cascade(rows[name], parents, spark, settled)
-                if _same_records(replay, settled):
-                    break
-                settled = replay
-            else:
-                raise RuntimeError("status history cascade did not settle")
-            rej = replay
+            rej = cut(_history_rejections(rows[name], parents))
         else:
             rej = cut(_validate_table(rows[name], name, parents))
         rejected.append(rej)
-        rounded[name] = cut(_with_rounds(rows[name], rej))
+        if any(name in {f.references for f in C.dataset(d).foreign_keys} for d in C.DATASET_NAMES):
+            rounded[name] = cut(_with_rounds(rows[name], rej))
     return ValidationResult(rows, cut(reduce(DataFrame.unionByName, rejected)))
 
 
