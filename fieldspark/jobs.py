@@ -20,10 +20,12 @@ from fieldspark.plans import history as H
 from fieldspark.plans import ingest as I
 from fieldspark.plans import loading as L
 from fieldspark.plans import measures as R
+from fieldspark.plans import enrichment as N
 from fieldspark.plans import monitoring as O
 from fieldspark.plans import profiling as P
 from fieldspark.plans import quality as Q
 from fieldspark.plans import reconcile as RC
+from fieldspark.plans.notes import NoteEnrichment
 from fieldspark.plans.warehouse import warehouse
 from fieldspark.session import checkpoint_dir, prepare
 from fieldspark.sources import export as E
@@ -411,3 +413,160 @@ def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
     quality = Q.model_quality_checks(tables)
     return O.health_report(I.runs(spark, target), counts, expected, quality, None,
                            F.lit(w.as_of_text).cast("timestamp"))
+
+
+# -- note enrichment ------------------------------------------------------------
+_NOTES: dict[tuple, NoteEnrichment] = {}
+
+
+def _notes(spark: SparkSession, source_dir: str) -> NoteEnrichment:
+    w = _w(spark, source_dir)
+    key = (id(w),)
+    if key not in _NOTES:
+        _NOTES[key] = NoteEnrichment(w, work_dir(spark, source_dir, "note_models"))
+    return _NOTES[key]
+
+
+def labeled_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).labeled
+
+
+def note_labeling_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notes left out of labelling: unknown order or asset, or blank text."""
+    return _notes(spark, source_dir).errors
+
+
+def triage_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).labeled.select("note_id", "priority_label")
+
+
+def note_feature_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).texts
+
+
+def grouped_holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).split
+
+
+def note_tfidf_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).tfidf_train
+
+
+def train_note_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).evaluation
+
+
+def score_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _notes(spark, source_dir).scores
+
+
+def enrich_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evaluate, refit on all notes, score every note and publish (upsert) the predictions."""
+    n = _notes(spark, source_dir)
+    n.evaluation.write.mode("overwrite").parquet(os.path.join(n.model_dir, "evaluation"))
+    publish(spark, source_dir, n.predictions)
+    return n.predictions
+
+
+def validate_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.validate_predictions(_notes(spark, source_dir).predictions.drop("output_valid"))
+
+
+def enrichment_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout quality of the structured output: F1 and accuracy, component and team accuracy, validity."""
+    n = _notes(spark, source_dir)
+    pred = n.holdout_predictions.join(n.labeled.select("note_id", "fault_label", "priority_label"), "note_id")
+    fault = N.classification_quality(pred, "fault_label", "predicted_fault")
+    prio = N.classification_quality(pred, "priority_label", "predicted_priority")
+    comp = N._lookup(N.COMPONENT_BY_FAULT, F.col("fault_label"))
+    team = N._lookup(N.TEAM_BY_FAULT, F.col("fault_label"))
+    rest = pred.agg(
+        F.avg((F.col("component") == comp).cast("double")).alias("component_accuracy"),
+        F.avg((F.col("team") == team).cast("double")).alias("team_accuracy"),
+        F.avg(F.col("output_valid").cast("double")).alias("validity_rate"),
+    ).withColumn("failure_rate", F.lit(1.0) - F.col("validity_rate"))
+    return fault.select(F.col("rows").alias("holdout_rows"), F.col("macro_f1").alias("fault_macro_f1"),
+                        F.col("accuracy").alias("fault_accuracy")).crossJoin(
+        prio.select(F.col("macro_f1").alias("priority_macro_f1"), F.col("accuracy").alias("priority_accuracy"))
+    ).crossJoin(rest)
+
+
+def _published_path(spark: SparkSession, source_dir: str) -> str:
+    return work_dir(spark, source_dir, "published_predictions")
+
+
+def publish(spark: SparkSession, source_dir: str, batch: DataFrame) -> DataFrame:
+    """Upsert a prediction batch into the published table (written to a new version folder)."""
+    root = _published_path(spark, source_dir)
+    current = os.path.join(root, "CURRENT")
+    target = None
+    version = 0
+    if I._exists(spark, current):
+        latest = spark.read.text(current).first()[0]
+        version = int(latest.rsplit("v", 1)[1])
+        target = spark.read.parquet(os.path.join(root, latest))
+    merged = N.upsert_predictions(target, batch)
+    name = f"v{version + 1}"
+    merged.write.mode("overwrite").parquet(os.path.join(root, name))
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(current)
+    return spark.read.parquet(os.path.join(root, name))
+
+
+def upsert_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the scored predictions twice: the second upsert overwrites, so the table keeps one row per key."""
+    preds = _notes(spark, source_dir).predictions
+    publish(spark, source_dir, preds)
+    return publish(spark, source_dir, preds)
+
+
+def _published(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _published_path(spark, source_dir)
+    if not I._exists(spark, os.path.join(root, "CURRENT")):
+        return publish(spark, source_dir, _notes(spark, source_dir).predictions)
+    return spark.read.parquet(os.path.join(root, spark.read.text(os.path.join(root, "CURRENT")).first()[0]))
+
+
+def mart_note_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published predictions beside their note, order and the linked case's own category and priority."""
+    w = _w(spark, source_dir)
+    pred = _published(spark, source_dir).where(F.col("model_version") == N.MODEL_VERSION)
+    notes = w.fact_technician_note.select("note_id", "service_order_id", "technician_id", "note_type", "created_at")
+    orders = w.fact_service_order_full.select("service_order_id", "case_id", "asset_id", "order_type")
+    cases = w.fact_service_case_full.select("case_id", F.col("fault_category").alias("case_fault_category"),
+                                            F.col("priority").alias("case_priority"))
+    return pred.join(notes, "note_id").join(orders, "service_order_id").join(cases, "case_id", "left")
+
+
+def publication_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _published(spark, source_dir).groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("note_id").alias("distinct_notes"),
+        F.count(F.when(~F.col("output_valid"), 1)).alias("invalid_outputs"))
+
+
+def prediction_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = mart_note_enrichment(spark, source_dir)
+
+    def by(col: str, conf: str, kind: str) -> DataFrame:
+        return mart.groupBy(F.col(col).alias("predicted_value")).agg(
+            F.count(F.lit(1)).alias("notes"), F.round(F.avg(conf), 4).alias("mean_confidence"),
+            F.count(F.when(~F.col("output_valid"), 1)).alias("invalid_outputs"),
+        ).withColumn("dimension", F.lit(kind))
+
+    return by("predicted_fault", "fault_confidence", "fault").unionByName(
+        by("predicted_priority", "priority_confidence", "priority")).select(
+        "dimension", "predicted_value", "notes", "mean_confidence", "invalid_outputs")
+
+
+# -- streaming ------------------------------------------------------------------
+def streaming_alert_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert counts per asset from the alert extracts read as a stream (resumable)."""
+    from fieldspark.streaming import jobs as SJ
+    state = SJ.alert_state(prepare(spark), source_dir, work_dir(spark, source_dir, "stream_alerts"))
+    return SJ.streaming_alert_counts(state)
+
+
+def streaming_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open cases per priority from the case extracts read as a stream (resumable)."""
+    from fieldspark.streaming import jobs as SJ
+    state = SJ.case_state(prepare(spark), source_dir, work_dir(spark, source_dir, "stream_cases"))
+    return SJ.streaming_case_backlog(state)

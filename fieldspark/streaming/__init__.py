@@ -1 +1 @@
-"""Structured Streaming jobs over delivered extracts."""
+"""Structured Streaming jobs that keep per-entity latest versions and their counts current."""
