@@ -374,33 +374,33 @@ def _first_event_scan(pdf):
     """
     import pandas as pd
 
+    batches, changed = pdf["batch_date"].tolist(), pdf["changed_text"].tolist()
+    files, rows = pdf["source_file"].tolist(), pdf["source_row"].tolist()
+    others, bads = pdf["other_round"].tolist(), pdf["bad_first"].tolist()
+    order = sorted(range(len(pdf)), key=lambda i: (batches[i], changed[i], files[i], rows[i]))
     out = []
     accepted_min = None
-    pdf = pdf.sort_values(["batch_date", "changed_text", "source_file", "source_row"])
-    for _, batch in pdf.groupby("batch_date", sort=True):
-        removed_max = 0
-        chain_open = True
-        newly_accepted = []
-        for row in batch.itertuples(index=False):
-            other = None if pd.isna(row.other_round) else int(row.other_round)
-            can_be_first = chain_open and (accepted_min is None or row.changed_text < accepted_min)
-            final, issue = other, False
-            if can_be_first:
-                becomes_first = removed_max + 1
-                bad = row.bad_first
-                if bad and (other is None or other >= becomes_first):
-                    final, issue = becomes_first, True
-                if final is None:
-                    chain_open = False
-                else:
-                    removed_max = max(removed_max, final)
+    current_batch, removed_max, chain_open, newly_accepted = None, 0, True, []
+    for i in order:
+        if batches[i] != current_batch:
+            if newly_accepted:
+                m = min(newly_accepted)
+                accepted_min = m if accepted_min is None else min(accepted_min, m)
+            current_batch, removed_max, chain_open, newly_accepted = batches[i], 0, True, []
+        other = None if pd.isna(others[i]) else int(others[i])
+        final, issue = other, False
+        if chain_open and (accepted_min is None or changed[i] < accepted_min):
+            becomes_first = removed_max + 1
+            if bads[i] and (other is None or other >= becomes_first):
+                final, issue = becomes_first, True
             if final is None:
-                newly_accepted.append(row.changed_text)
+                chain_open = False
             else:
-                out.append((row.source_file, int(row.source_row), final, issue))
-        if newly_accepted:
-            m = min(newly_accepted)
-            accepted_min = m if accepted_min is None else min(accepted_min, m)
+                removed_max = max(removed_max, final)
+        if final is None:
+            newly_accepted.append(changed[i])
+        else:
+            out.append((files[i], int(rows[i]), final, issue))
     return pd.DataFrame(out, columns=["source_file", "source_row", "round", "first_event_issue"])
 
 

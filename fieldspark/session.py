@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -28,5 +31,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise a frame reused by several jobs and cut its lineage (survives executor loss)."""
-    return df.checkpoint(eager=True)
+    """Materialise a frame reused by several jobs and cut its lineage.
+
+    The frame is written once as Parquet into a new folder of the shared
+    checkpoint folder and read back: one job, columnar and compressed, with
+    column pruning and filter pushdown for every later reader, and it
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "fieldspark-cuts", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
