@@ -570,3 +570,8 @@ def streaming_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     from fieldspark.streaming import jobs as SJ
     state = SJ.case_state(prepare(spark), source_dir, work_dir(spark, source_dir, "stream_cases"))
     return SJ.streaming_case_backlog(state)
+
+
+def assign_sla_deadlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SLA deadlines per staged case; the extracts carry no contract table, so defaults apply."""
+    return A.assign_sla_deadlines(_w(spark, source_dir).staged("customer_cases"))
