@@ -359,56 +359,61 @@ def _validate_table(rows: DataFrame, name: str, parents: dict[str, DataFrame]) -
     return _first_failure(_failing(name, with_parents))
 
 
-_SCAN_SCHEMA = "source_file string, source_row bigint, round bigint, first_event_issue boolean"
+_SCAN_OUT = "array<struct<source_file:string,source_row:bigint,round:bigint,first_event_issue:boolean>>"
 
 
-def _first_event_scan(pdf):
+def _first_event_fold(events: Column) -> Column:
     """Rejection rounds of one case's status events under the first-event rule.
 
-    Batches are taken in order. Within a batch the case's events are sorted by
-    `changed_at` text, then file order; an event is the case's first while every
-    event before it in the batch has been removed and no accepted event of an
-    earlier batch sorts at or before it. A first event that does not open the
-    case (no previous status, new status OPEN) fails in the round it becomes
-    first; any event may also fail earlier for its other issues (`other_round`).
+    `events` is the case's events sorted by batch, `changed_at` text, file and
+    row. Batches are taken in order. Within a batch an event is the case's
+    first while every event before it in the batch has been removed and no
+    accepted event of an earlier batch sorts at or before it. A first event
+    that does not open the case (no previous status, new status OPEN) fails in
+    the round it becomes first, unless its other issues (`other_round`)
+    removed it earlier. The fold carries: the smallest `changed_at` accepted in
+    finished batches, the current batch, the latest removal round in it,
+    whether an accepted event already closed the chain, the smallest accepted
+    `changed_at` of the current batch, and the rejected events so far.
     """
-    import pandas as pd
-
-    batches, changed = pdf["batch_date"].tolist(), pdf["changed_text"].tolist()
-    files, rows = pdf["source_file"].tolist(), pdf["source_row"].tolist()
-    others, bads = pdf["other_round"].tolist(), pdf["bad_first"].tolist()
-    order = sorted(range(len(pdf)), key=lambda i: (batches[i], changed[i], files[i], rows[i]))
-    out = []
-    accepted_min = None
-    current_batch, removed_max, chain_open, newly_accepted = None, 0, True, []
-    for i in order:
-        if batches[i] != current_batch:
-            if newly_accepted:
-                m = min(newly_accepted)
-                accepted_min = m if accepted_min is None else min(accepted_min, m)
-            current_batch, removed_max, chain_open, newly_accepted = batches[i], 0, True, []
-        other = None if pd.isna(others[i]) else int(others[i])
-        final, issue = other, False
-        if chain_open and (accepted_min is None or changed[i] < accepted_min):
-            becomes_first = removed_max + 1
-            if bads[i] and (other is None or other >= becomes_first):
-                final, issue = becomes_first, True
-            if final is None:
-                chain_open = False
-            else:
-                removed_max = max(removed_max, final)
-        if final is None:
-            newly_accepted.append(changed[i])
-        else:
-            out.append((files[i], int(rows[i]), final, issue))
-    return pd.DataFrame(out, columns=["source_file", "source_row", "round", "first_event_issue"])
+    init = F.struct(
+        F.lit(None).cast("string").alias("acc_min"),
+        F.lit(None).cast("date").alias("batch"),
+        F.lit(0).cast("bigint").alias("removed_max"),
+        F.lit(True).alias("chain_open"),
+        F.lit(None).cast("string").alias("batch_acc_min"),
+        F.array().cast(_SCAN_OUT).alias("out"),
+    )
+
+    def step(st, e):
+        new_batch = st["batch"].isNull() | (st["batch"] != e["batch_date"])
+        acc_min = F.when(new_batch, F.least(st["acc_min"], st["batch_acc_min"])).otherwise(st["acc_min"])
+        removed = F.when(new_batch, F.lit(0).cast("bigint")).otherwise(st["removed_max"])
+        chain = F.when(new_batch, F.lit(True)).otherwise(st["chain_open"])
+        batch_acc = F.when(new_batch, F.lit(None).cast("string")).otherwise(st["batch_acc_min"])
+        can_first = chain & (acc_min.isNull() | (e["changed_text"] < acc_min))
+        becomes = removed + 1
+        first_issue = can_first & e["bad_first"] & (e["other_round"].isNull() | (e["other_round"] >= becomes))
+        final = F.when(first_issue, becomes).otherwise(e["other_round"])
+        rejected = F.struct(e["source_file"].alias("source_file"), e["source_row"].alias("source_row"),
+                            final.alias("round"), first_issue.alias("first_event_issue"))
+        return F.struct(
+            acc_min.alias("acc_min"),
+            e["batch_date"].alias("batch"),
+            F.when(can_first & final.isNotNull(), F.greatest(removed, final)).otherwise(removed).alias("removed_max"),
+            F.when(can_first & final.isNull(), F.lit(False)).otherwise(chain).alias("chain_open"),
+            F.when(final.isNull(), F.least(batch_acc, e["changed_text"])).otherwise(batch_acc).alias("batch_acc_min"),
+            F.when(final.isNotNull(), F.array_append(st["out"], rejected)).otherwise(st["out"]).alias("out"),
+        )
+
+    return F.aggregate(events, init, step)["out"]
 
 
 def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Rejected status events: their own and parent issues plus the first-event rule.
 
     The rule peels a case's events one per round, so instead of looping rounds
-    on the driver each case's events are scanned once, grouped by case.
+    on the driver each case's events are folded once, in the JVM, grouped by case.
     """
     name = "case_status_history"
     other = _validate_table(rows, name, parents)
@@ -419,7 +424,10 @@ def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataF
         fc.text("changed_at").alias("changed_text"), "other_round",
         ((fc.text("previous_status") != "") | (fc.text("new_status") != "OPEN")).alias("bad_first"),
     )
-    scanned = scan_in.groupBy("case_id").applyInPandas(_first_event_scan, _SCAN_SCHEMA)
+    events = F.array_sort(F.collect_list(F.struct(
+        X.BATCH_DATE, "changed_text", C.SOURCE_FILE, C.SOURCE_ROW, "other_round", "bad_first")))
+    scanned = scan_in.groupBy("case_id").agg(_first_event_fold(events).alias("_r")).select(
+        F.explode("_r").alias("_r")).select("_r.*")
     first_issue = F.array(F.struct(F.lit("new_status").alias("field"),
                                    F.lit(INVALID_STATUS_TRANSITION).alias("code"))).cast(ISSUE_TYPE)
     joined = scanned.join(
