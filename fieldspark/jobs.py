@@ -75,7 +75,7 @@ def append_new_records(spark: SparkSession, source_dir: str, dataset: str = "ass
 
 def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _w(spark, source_dir)
-    return L.quarantine(w.validation, {n: w.raw(n) for n in C.DATASET_NAMES}).drop(X.BATCH_DATE)
+    return L.quarantine(w.validation).drop(X.BATCH_DATE)
 
 
 def dataset_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,14 +405,17 @@ def rerun_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Health of the latest ingest run, of the written warehouse build against the model, of the
+    stored quality results and of the published predictions."""
     w = _w(spark, source_dir)
     target = _ingested(spark, source_dir)
-    tables = built_tables(spark, source_dir)
-    counts = P.relation_counts(tables)
-    expected = {r["table_name"]: r["row_count"] for r in counts.collect()}
-    quality = Q.model_quality_checks(tables)
-    return O.health_report(I.runs(spark, target), counts, expected, quality, None,
-                           F.lit(w.as_of_text).cast("timestamp"))
+    build_warehouse(spark, source_dir)
+    out = work_dir(spark, source_dir, "warehouse")
+    written = {n: spark.read.parquet(os.path.join(out, n)) for n in BUILT_TABLES}
+    expected = {r["table_name"]: r["row_count"] for r in P.relation_counts(built_tables(spark, source_dir)).collect()}
+    quality = spark.read.parquet(os.path.join(out, "quality_results"))
+    return O.health_report(I.runs(spark, target), P.relation_counts(written), expected, quality,
+                           _published(spark, source_dir), F.lit(w.as_of_text).cast("timestamp"))
 
 
 # -- note enrichment ------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldspark import catalog as C
 from fieldspark.functions import columns as fc
@@ -191,7 +192,7 @@ def grouped_holdout_split(labeled: DataFrame, seed: int = SPLIT_SEED, test_share
 
 
 # -- TF-IDF ---------------------------------------------------------------------
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """Unicode accent stripping (decompose, drop combining marks); not available as a Spark built-in."""
     def one(t):

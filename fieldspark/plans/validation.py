@@ -165,13 +165,18 @@ def prepare_rows(raw: DataFrame, name: str) -> DataFrame:
         items.append(_issue("note_text", MALFORMED_TEXT, fc.is_blank("note_text")))
 
     # Repeated business key inside a batch: every occurrence after the first in file order.
+    # Copies of one record (same file and row) share the key, so one exchange on
+    # (batch, key) serves both this rank and collapsing the copies below.
     key_parts = [fc.text(k) for k in ds.key]
-    first_in_batch = Window.partitionBy(X.BATCH_DATE, *key_parts).orderBy(C.SOURCE_FILE, C.SOURCE_ROW)
+    by_key = Window.partitionBy(X.BATCH_DATE, *key_parts)
     all_present = reduce(lambda a, b: a & b, [p != "" for p in key_parts])
-    items.append(_issue(",".join(ds.key), DUPLICATE_BUSINESS_KEY,
-                        all_present & (F.row_number().over(first_in_batch) > 1)))
+    df = df.withColumn("_key_rank", F.dense_rank().over(by_key.orderBy(C.SOURCE_FILE, C.SOURCE_ROW)))
+    items.append(_issue(",".join(ds.key), DUPLICATE_BUSINESS_KEY, all_present & (F.col("_key_rank") > 1)))
+    copies = Window.partitionBy(X.BATCH_DATE, *key_parts, C.SOURCE_FILE, C.SOURCE_ROW).orderBy(C.SOURCE_FILE)
+    df = df.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
 
-    return df.withColumn("_static", _issues(items)).withColumn("_bkey", X.business_identifier(name))
+    return df.withColumn("_static", _issues(items)).withColumn("_bkey", X.business_identifier(name)).drop(
+        "_key_rank", "_copy")
 
 
 @dataclass

@@ -45,19 +45,16 @@ def batch_date(source_file: str | Column = C.SOURCE_FILE) -> Column:
 
 
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Distinct source records of one dataset in declared column order, with their batch date.
+    """Source rows of one dataset in declared column order, with their batch date.
 
-    Copies (same file and row) collapse to one record; business fields stay
-    untouched text.
+    Business fields stay untouched text. Copies (same file and row) are still
+    present; validation collapses them in the same exchange that finds
+    repeated business keys.
     """
     df = read_table(spark, source_dir, name)
     check_columns(df, name)
     ds = C.dataset(name)
-    return (
-        df.select(*ds.field_names, *C.LINEAGE)
-        .dropDuplicates(list(C.LINEAGE))
-        .withColumn(BATCH_DATE, batch_date())
-    )
+    return df.select(*ds.field_names, *C.LINEAGE).withColumn(BATCH_DATE, batch_date())
 
 
 def delivery_order() -> list[Column]:
