@@ -313,7 +313,10 @@ def _dynamic_issues(name: str, df: DataFrame) -> Column:
             (fc.text("serial_number") != "") & (F.col("asset_status") == "ACTIVE") & parent("site_id", "found"),
             F.lit(False),
         )
-        w = Window.partitionBy("_round", X.BATCH_DATE, "serial_number", holder).orderBy(C.SOURCE_FILE, C.SOURCE_ROW)
+        # Rows that hold no serial get a group of their own, so they never pile into one window partition.
+        group = F.when(holder, F.concat(F.lit("S:"), F.col("serial_number"))).otherwise(
+            F.concat_ws(":", F.lit("R"), F.col(C.SOURCE_FILE), F.col(C.SOURCE_ROW).cast("string")))
+        w = Window.partitionBy("_round", X.BATCH_DATE, group).orderBy(C.SOURCE_FILE, C.SOURCE_ROW)
         items.append(_issue("serial_number", DUPLICATE_ACTIVE_SERIAL_NUMBER,
                             (F.col("_round") == 1) & holder & (F.row_number().over(w) > 1)))
     return _issues(items)
