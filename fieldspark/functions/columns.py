@@ -52,22 +52,31 @@ def clean_text(c: str | Column, upper: bool = False) -> Column:
     return F.upper(v) if upper else v
 
 
-def is_valid_value(c: str | Column, type_name: str) -> Column:
-    """Whether non-empty source text matches its declared type."""
+def checked_value(c: str | Column, type_name: str) -> Column:
+    """Typed value of source text that has its declared shape, NULL otherwise: one regex, one cast.
+
+    Decimals are read at full precision here; they only narrow to their
+    declared scale when staged.
+    """
     v = text(c)
-    if type_name == C.STRING:
-        return F.lit(True)
     if type_name == C.INTEGER:
-        return v.rlike(INTEGER_SHAPE) & F.trim(v).try_cast("bigint").isNotNull()
+        return F.when(v.rlike(INTEGER_SHAPE), F.trim(v).try_cast("bigint"))
     if type_name in (C.MONEY, C.MEASURE):
-        return v.rlike(DECIMAL_SHAPE) & F.trim(v).try_cast("decimal(38,10)").isNotNull()
+        return F.when(v.rlike(DECIMAL_SHAPE), F.trim(v).try_cast("decimal(38,10)"))
     if type_name == C.DATE:
-        return v.rlike(DATE_SHAPE) & v.try_cast("date").isNotNull()
+        return F.when(v.rlike(DATE_SHAPE), v.try_cast("date"))
     if type_name == C.TIMESTAMP:
-        return v.rlike(TIMESTAMP_SHAPE) & v.try_cast("timestamp").isNotNull()
+        return F.when(v.rlike(TIMESTAMP_SHAPE), v.try_cast("timestamp"))
     raise ValueError(f"unknown type {type_name}")
 
 
+def is_valid_value(c: str | Column, type_name: str) -> Column:
+    """Whether non-empty source text matches its declared type."""
+    if type_name == C.STRING:
+        return F.lit(True)
+    return checked_value(c, type_name).isNotNull()
+
+
 def spark_type(type_name: str) -> str:
     return {
         C.STRING: "string",
@@ -84,7 +93,9 @@ def parse(c: str | Column, type_name: str) -> Column:
     v = text(c)
     if type_name == C.STRING:
         return v
-    return F.when(is_valid_value(v, type_name) & (v != ""), strip(v).try_cast(spark_type(type_name)))
+    if type_name in (C.DATE, C.TIMESTAMP):
+        return checked_value(v, type_name)
+    return F.when(checked_value(v, type_name).isNotNull(), strip(v).try_cast(spark_type(type_name)))
 
 
 def safe_cast(c: str | Column, type_name: str) -> Column:
@@ -92,7 +103,9 @@ def safe_cast(c: str | Column, type_name: str) -> Column:
     v = clean_text(c)
     if type_name == C.STRING:
         return v
-    return F.when(is_valid_value(v, type_name), v.try_cast(spark_type(type_name)))
+    if type_name in (C.DATE, C.TIMESTAMP):
+        return checked_value(v, type_name)
+    return F.when(checked_value(v, type_name).isNotNull(), v.try_cast(spark_type(type_name)))
 
 
 def surrogate_key(*cols: str | Column) -> Column:

@@ -127,7 +127,7 @@ def _typed(name: str) -> str:
 def prepare_rows(raw: DataFrame, name: str) -> DataFrame:
     """Distinct records with typed copies of their fields and their row-local issues."""
     ds = C.dataset(name)
-    typed = {_typed(f.name): fc.parse(f.name, f.type) for f in ds.fields if f.type != C.STRING}
+    typed = {_typed(f.name): fc.checked_value(f.name, f.type) for f in ds.fields if f.type != C.STRING}
     df = raw.withColumns(typed) if typed else raw
 
     items: list[Column] = []
@@ -138,7 +138,7 @@ def prepare_rows(raw: DataFrame, name: str) -> DataFrame:
         if f.is_enum:
             items.append(_issue(f.name, INVALID_ENUM_VALUE, (v != "") & ~v.isin(*f.allowed)))
         if f.type != C.STRING:
-            items.append(_issue(f.name, INVALID_DATA_TYPE, (v != "") & ~fc.is_valid_value(v, f.type)))
+            items.append(_issue(f.name, INVALID_DATA_TYPE, (v != "") & F.col(_typed(f.name)).isNull()))
     for earlier, later, field in TIME_ORDER.get(name, ()):
         items.append(_issue(field, INVALID_TIMESTAMP_ORDER, F.col(_typed(later)) < F.col(_typed(earlier))))
     for field, code, rule in BOUNDS.get(name, ()):
