@@ -30,19 +30,22 @@ REPORTING_AS_OF = "2026-08-04T12:00:00Z"
 _OPEN: dict[tuple, "ServiceWarehouse"] = {}
 
 
-def warehouse(spark: SparkSession, source_dir: str, as_of: str = REPORTING_AS_OF) -> "ServiceWarehouse":
+def warehouse(spark: SparkSession, source_dir: str, as_of: str = REPORTING_AS_OF,
+              source_format: str = "parquet") -> "ServiceWarehouse":
     """The warehouse of a source folder, shared by every job of this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, source_format)
     if key not in _OPEN:
-        _OPEN[key] = ServiceWarehouse(spark, source_dir, as_of)
+        _OPEN[key] = ServiceWarehouse(spark, source_dir, as_of, source_format)
     return _OPEN[key]
 
 
 class ServiceWarehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: str = REPORTING_AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: str = REPORTING_AS_OF,
+                 source_format: str = "parquet"):
         self.spark = prepare(spark)
         self.source_dir = source_dir
         self.as_of_text = as_of
+        self.source_format = source_format
 
     @property
     def as_of(self) -> Column:
@@ -50,10 +53,10 @@ class ServiceWarehouse:
 
     # -- sources and loading -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return X.read_table(self.spark, self.source_dir, name)
+        return X.read_table(self.spark, self.source_dir, name, self.source_format)
 
     def extract(self, name: str) -> DataFrame:
-        return X.read_extract(self.spark, self.source_dir, name)
+        return X.read_extract(self.spark, self.source_dir, name, self.source_format)
 
     @cached_property
     def validation(self) -> ValidationResult:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldspark import catalog as C
@@ -23,8 +23,14 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw extract table exactly as delivered (all rows, copies included)."""
+def read_table(spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """A raw extract table exactly as delivered (all rows, copies included).
+
+    `parquet`: one `<name>.parquet` table carrying `source_file` and `source_row`;
+    `csv`: the weekly `<name>_<yyyymmdd>_<part>.csv` files themselves.
+    """
+    if source_format == "csv":
+        return check_row_widths(read_csv_extracts(spark, source_dir, name), name)
     return spark.read.parquet(table_path(source_dir, name))
 
 
@@ -44,14 +50,14 @@ def batch_date(source_file: str | Column = C.SOURCE_FILE) -> Column:
     return F.to_date(F.regexp_extract(c, FILE_DATE_PATTERN, 1), "yyyyMMdd")
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
     """Source rows of one dataset in declared column order, with their batch date.
 
     Business fields stay untouched text. Copies (same file and row) are still
     present; validation collapses them in the same exchange that finds
     repeated business keys.
     """
-    df = read_table(spark, source_dir, name)
+    df = read_table(spark, source_dir, name, source_format)
     check_columns(df, name)
     ds = C.dataset(name)
     return df.select(*ds.field_names, *C.LINEAGE).withColumn(BATCH_DATE, batch_date())
@@ -84,3 +90,48 @@ def with_record_hash(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("business_identifier", business_identifier(name)).withColumn(
         "record_hash", record_hash(name)
     )
+
+
+def read_csv_extracts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Weekly CSV extract files of one dataset as text rows with their lineage.
+
+    Files are `<name>_<yyyymmdd>_<part>.csv`, UTF-8 with a header. Every value is
+    read as text; an empty field is the empty string. Records are numbered from 2
+    (the line after the header) in file order; a file is read whole (multi-line
+    records may span lines), so numbering by position within the file is exact
+    and parallelism comes from the number of files. A record with more fields
+    than the header aborts the load; a short one is padded with empty strings.
+    """
+    ds = C.dataset(name)
+    fields = list(ds.field_names)
+    schema = ", ".join(f"`{f}` string" for f in fields) + ", _corrupt string"
+    df = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+        .option("enforceSchema", False).schema(schema)
+        .csv(os.path.join(folder, f"{name}_*.csv"))
+        .select("*", F.col("_metadata.file_name").alias(C.SOURCE_FILE),
+                F.monotonically_increasing_id().alias("_pos"))
+    )
+    # A malformed record is too long when it still has a value after the header's last column.
+    extra = ", ".join(f"c{i} string" for i in range(len(fields) + 1))
+    parsed = F.from_csv(F.col("_corrupt"), extra, {"escape": '"'})
+    too_long = F.col("_corrupt").isNotNull() & parsed[f"c{len(fields)}"].isNotNull()
+    df = df.withColumn("_too_long", too_long)
+    numbered = df.withColumn(
+        C.SOURCE_ROW,
+        (F.row_number().over(Window.partitionBy(C.SOURCE_FILE).orderBy("_pos")) + 1).cast("bigint"),
+    )
+    return numbered.select(
+        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields], C.SOURCE_FILE, C.SOURCE_ROW, "_too_long",
+    )
+
+
+def check_row_widths(df: DataFrame, name: str) -> DataFrame:
+    """Abort on records wider than the header; drop the marker column otherwise."""
+    # Spark reads raw CSV only for queries that use a data column besides the malformed-record column.
+    first = C.dataset(name).field_names[0]
+    bad = df.where(F.col("_too_long")).select(C.SOURCE_FILE, C.SOURCE_ROW, first).limit(1).collect()
+    if bad:
+        raise ValueError(f"{name}: record {bad[0][1]} of {bad[0][0]} has more fields than the header")
+    return df.drop("_too_long")
