@@ -168,3 +168,10 @@ def value_range_check(tables: dict[str, DataFrame], row_ids: dict[str, Column])
     }
     parts = [_violations(tables[t], t, row_ids[t], r) for t, r in rules.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def row_count(df: DataFrame, table: str, expected: int, where: Column | None = None) -> DataFrame:
+    """The actual row count when it differs from `expected` (no row when it matches)."""
+    scoped = df if where is None else df.where(where)
+    return scoped.agg(F.count(F.lit(1)).alias("actual")).where(F.col("actual") != expected).select(
+        F.lit(table).alias("table_name"), F.lit(expected).cast("bigint").alias("expected"), "actual")

@@ -65,3 +65,13 @@ def test_latest_per_key_prefers_non_null_then_later(spark):
     df = spark.createDataFrame(rows, "k string, u string, pos int, v string").withColumn("u", F.col("u").cast("date"))
     out = latest_per_key(df, ["k"], [F.col("u").isNotNull(), F.col("u"), F.col("pos")], ["v"])
     assert {r.k: r.v for r in out.collect()} == {"a": "z", "b": "q"}
+
+
+def test_top_k_and_row_count(spark):
+    from fieldspark.plans.measures import top_k
+    from fieldspark.plans.quality import row_count
+    df = spark.createDataFrame([("a", 3.0), ("b", 5.0), ("c", 5.0), ("d", 1.0)], "k string, v double")
+    got = [(r["rank"], r.k) for r in top_k(df, [F.desc("v"), F.asc("k")], 3).orderBy("rank").collect()]
+    assert got == [(1, "b"), (2, "c"), (3, "a")]
+    assert row_count(df, "t", 4).count() == 0
+    assert row_count(df, "t", 1, F.col("v") > 2).first().actual == 3
