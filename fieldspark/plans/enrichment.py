@@ -11,13 +11,11 @@ notes to score every note.
 
 from __future__ import annotations
 
-import hashlib
 import math
-import os
 import unicodedata
 
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window

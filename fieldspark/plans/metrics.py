@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldspark import catalog as C
-from fieldspark.functions import columns as fc
 from fieldspark.operators.events import next_candidate_after
 from fieldspark.operators.intervals import merge_intervals
 

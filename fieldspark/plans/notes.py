@@ -53,10 +53,10 @@ class NoteEnrichment:
     def _side(self, side: str) -> DataFrame:
         return self.split.where(F.col("split") == side).select("note_id")
 
-    def _features(self, fit_on: DataFrame, text_col: str = "feature_text"):
+    def _features(self, fit_on: DataFrame) -> DataFrame:
+        """Vocabulary and idf fitted on the feature text of the given notes only."""
         train_terms = N.note_terms(self.texts.join(fit_on, "note_id"))
-        vocab = cut(N.fit_vocabulary(train_terms, fit_on.count()))
-        return vocab
+        return cut(N.fit_vocabulary(train_terms, fit_on.count()))
 
     def _vectors(self, vocab: DataFrame, notes: DataFrame, text_col: str) -> DataFrame:
         texts = self.texts.join(notes, "note_id").select("note_id", F.col(text_col).alias("feature_text"))

@@ -451,14 +451,6 @@ def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataF
     )
 
 
-def _empty_rejected(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "dataset string, batch_date date, source_file string, source_row bigint, business_key string, "
-        f"round bigint, issues {ISSUE_TYPE}",
-    )
-
-
 def validate(spark: SparkSession, raw: dict[str, DataFrame]) -> ValidationResult:
     """Validate all batches of all twelve datasets with the rejection cascade.
 

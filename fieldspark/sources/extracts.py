@@ -86,12 +86,6 @@ def record_hash(name: str) -> Column:
     return F.sha2(record_json(name), 256)
 
 
-def with_record_hash(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("business_identifier", business_identifier(name)).withColumn(
-        "record_hash", record_hash(name)
-    )
-
-
 def read_csv_extracts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Weekly CSV extract files of one dataset as text rows with their lineage.
 

@@ -75,3 +75,12 @@ def test_top_k_and_row_count(spark):
     assert got == [(1, "b"), (2, "c"), (3, "a")]
     assert row_count(df, "t", 4).count() == 0
     assert row_count(df, "t", 1, F.col("v") > 2).first().actual == 3
+
+
+def test_region_priority_pivot_layout(spark):
+    from fieldspark.plans.measures import region_priority_pivot
+    m = spark.createDataFrame([("NORTH", "LOW", 2), ("NORTH", "HIGH", 1), ("SOUTH", "LOW", 4)],
+                              "region string, priority string, open_case_count long")
+    rows = {r.region: r.asDict() for r in region_priority_pivot(m, ("LOW", "MEDIUM", "HIGH", "CRITICAL")).collect()}
+    assert rows["NORTH"] == {"region": "NORTH", "LOW": 2, "MEDIUM": None, "HIGH": 1, "CRITICAL": None}
+    assert rows["SOUTH"]["LOW"] == 4
