@@ -124,10 +124,14 @@ class NoteEnrichment:
                   LogisticRegressionModel.load(os.path.join(self.model_dir, "priority")))
         return loaded, vocab, vectors
 
+    def score(self) -> DataFrame:
+        """Predictions of the fitted models for every labelled note (not materialized)."""
+        models, _, vectors = self.full_models
+        return self._score(models, vectors)
+
     @cached_property
     def scores(self) -> DataFrame:
-        models, _, vectors = self.full_models
-        return cut(self._score(models, vectors))
+        return cut(self.score())
 
     @cached_property
     def predictions(self) -> DataFrame:
