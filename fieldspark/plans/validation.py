@@ -475,3 +475,30 @@ def validate(spark: SparkSession, raw: dict[str, DataFrame]) -> ValidationResult
 def read_and_validate(spark: SparkSession, source_dir: str) -> ValidationResult:
     raw = {name: X.read_extract(spark, source_dir, name) for name in C.DATASET_NAMES}
     return validate(spark, raw)
+
+
+def dataset_issues(spark: SparkSession, tables: dict[str, DataFrame | None],
+                   expected_counts: dict[str, int] | None = None) -> DataFrame:
+    """Dataset-level issues, reported at row number 0: a missing dataset, a row count other than
+    expected, and missing or unexpected columns. Any of them stops a load before rows are checked."""
+    rows = []
+    for name in C.DATASET_NAMES:
+        df = tables.get(name)
+        if df is None:
+            rows.append((name, "", MISSING_DATASET))
+            continue
+        expected = list(C.dataset(name).field_names) + list(C.LINEAGE)
+        rows += [(name, c, MISSING_COLUMN) for c in expected if c not in df.columns]
+        rows += [(name, c, UNEXPECTED_COLUMN) for c in sorted(set(df.columns) - set(expected) - {X.BATCH_DATE})]
+    issues = spark.createDataFrame(rows, "dataset string, field string, code string")
+    if expected_counts:
+        present = [n for n in expected_counts if tables.get(n) is not None]
+        counts = reduce(DataFrame.unionByName, [
+            tables[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("dataset"), "n") for n in present
+        ]) if present else None
+        if counts is not None:
+            exp = spark.createDataFrame(list(expected_counts.items()), "dataset string, expected long")
+            wrong = counts.join(exp, "dataset").where(F.col("n") != F.col("expected")).select(
+                "dataset", F.lit("").alias("field"), F.lit(UNEXPECTED_ROW_COUNT).alias("code"))
+            issues = issues.unionByName(wrong)
+    return issues.select("dataset", F.lit(0).cast("bigint").alias("row_number"), "field", "code")

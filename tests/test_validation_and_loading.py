@@ -105,3 +105,14 @@ def test_asset_history_opens_versions_only_on_later_timestamps(spark):
     ]
     summary = H.snapshot_summary(H.asset_history(stored)).first()
     assert (summary.total_rows, summary.current_rows, summary.historical_rows) == (2, 1, 1)
+
+
+def test_dataset_level_issues(spark):
+    from fieldspark.plans.validation import dataset_issues
+    rows = [row("customers", W1, 2, customer_id="CUST-000001")]
+    t = tables(spark, rows)
+    t["sites"] = None
+    t["parts"] = t["parts"].drop("part_status").withColumn("colour", F.lit("x"))
+    got = sorted((r.dataset, r.field, r.code) for r in dataset_issues(spark, t, {"customers": 2}).collect())
+    assert got == [("customers", "", "UNEXPECTED_ROW_COUNT"), ("parts", "colour", "UNEXPECTED_COLUMN"),
+                   ("parts", "part_status", "MISSING_COLUMN"), ("sites", "", "MISSING_DATASET")]
