@@ -19,8 +19,9 @@ PRIORITY_CLASSES = list(N.PRIORITIES)
 
 
 class NoteEnrichment:
-    def __init__(self, w, model_dir: str):
+    def __init__(self, w, model_dir: str, max_iter: int = 200):
         self.w = w
+        self.max_iter = max_iter
         self.spark = w.spark
         self.model_dir = model_dir
 
@@ -74,8 +75,8 @@ class NoteEnrichment:
         return N.tfidf_weights(N.note_terms(texts), self.train_vocab).select("note_id", "term", "weight")
 
     def _fit(self, vectors: DataFrame):
-        return (N.fit_classifier(vectors, "fault_label", FAULTS),
-                N.fit_classifier(vectors, "priority_label", PRIORITY_CLASSES))
+        return (N.fit_classifier(vectors, "fault_label", FAULTS, self.max_iter),
+                N.fit_classifier(vectors, "priority_label", PRIORITY_CLASSES, self.max_iter))
 
     def _score(self, models, vectors: DataFrame) -> DataFrame:
         fm, pm = models
