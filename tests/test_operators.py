@@ -84,3 +84,29 @@ def test_region_priority_pivot_layout(spark):
     rows = {r.region: r.asDict() for r in region_priority_pivot(m, ("LOW", "MEDIUM", "HIGH", "CRITICAL")).collect()}
     assert rows["NORTH"] == {"region": "NORTH", "LOW": 2, "MEDIUM": None, "HIGH": 1, "CRITICAL": None}
     assert rows["SOUTH"]["LOW"] == 4
+
+
+def test_next_candidate_after_crosses_buckets_and_hot_keys(spark):
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 1, 1)
+    probes = [(i, "HOT" if i % 3 else rnd.choice("ab"), base + dt.timedelta(hours=rnd.randint(0, 24 * 90)))
+              for i in range(300)]
+    cands = [("HOT" if j % 2 else rnd.choice("ab"), base + dt.timedelta(hours=rnd.randint(0, 24 * 90)))
+             for j in range(60)]
+    cands.append(("HOT", probes[1][2]))  # same instant as a probe: not strictly after it
+    p = spark.createDataFrame(probes, "id int, k string, t timestamp")
+    c = spark.createDataFrame(cands, "k string, ct timestamp")
+    for bucket_seconds in (3600, 86400, 86400 * 30):
+        got = {r.id: r.nxt for r in next_candidate_after(p, c, ["k"], "t", "ct", "nxt", bucket_seconds).collect()}
+        for i, k, t in probes:
+            later = [ct for ck, ct in cands if ck == k and ct > t]
+            assert got[i] == (min(later) if later else None), (bucket_seconds, i)
+
+
+def test_next_candidate_after_null_keys_form_one_group(spark):
+    base = dt.datetime(2025, 1, 1)
+    p = spark.createDataFrame([(1, None, base), (2, "a", base)], "id int, k string, t timestamp")
+    c = spark.createDataFrame([(None, base + dt.timedelta(days=3)), ("a", base + dt.timedelta(hours=2))],
+                              "k string, ct timestamp")
+    got = sorted((r.id, r.nxt) for r in next_candidate_after(p, c, ["k"], "t", "ct", "nxt").collect())
+    assert got == [(1, base + dt.timedelta(days=3)), (2, base + dt.timedelta(hours=2))]
