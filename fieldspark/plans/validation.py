@@ -15,10 +15,11 @@ the round in which each of its rows was removed, so a child needs checking only
 in round 1 and one round after a parent copy of its own batch disappeared: one
 pass per dataset gives both the accepted set and each rejection's round and
 issues, exactly as loading batch after batch would. The status history, whose
-first-event rule depends on its own rows, iterates its own rounds.
+first-event rule depends on its own rows, is settled by one fold over each
+case's events in delivery and time order, which replays its rounds exactly.
 
-Each dataset's outcome is checkpointed to the shared checkpoint folder, so
-lineage stays short and a lost executor costs one dataset at most.
+Each dataset's outcome is written to the shared checkpoint folder, so lineage
+stays short and a lost executor costs one dataset at most.
 """
 
 from __future__ import annotations
