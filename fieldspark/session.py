@@ -11,8 +11,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in the session."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder: `spark.checkpoint.dir`, else the context's checkpoint folder."""
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: the jobs cut lineage through a shared folder "
