@@ -11,7 +11,9 @@ and the input of every node stays bounded.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -33,31 +35,55 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of the words between blanks.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    words in a row, and a frequent word is encoded once. It also lower-cases, and a single full stop
-    or comma after a letter is a token of its own, which `words` uses to see fewer different words.
+    words in a row. It lower-cases, takes a run of letters as one unit, and a full stop or comma after
+    letters as another. So `Word,` is looked up as `word` and `,`, and only units that are new are
+    encoded. The first `LIMIT` words stay, frequent ones among them; later ones are held until the
+    next call of `learn`.
     """
 
-    LIMIT = 600_000
-    LONGEST = 64
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.stops = {stop: self.encoded(stop) for stop in ".,"}
+        self.rare: dict[str, bytes] = {}
+        byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        class Letters(dict):  # how the vocabulary writes the bytes of a letter
+            def __missing__(self, letter: int) -> str:
+                self[letter] = written = byte_letters.pre_tokenize_str(chr(letter))[0][0]
+                return written
+
+        self.letters = Letters()
+
+    def encoded(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn_one(self, word: str, into: dict[str, bytes]) -> None:
+        unit = word[:-1] if word[-1] in self.stops else word
+        lower = unit.lower()
+        if not lower.isalpha() or "Σ" in unit or not unicodedata.is_normalized("NFC", lower):
+            into[word] = self.encoded(word)
+            return
+        ids = self.get(lower) or self.rare.get(lower)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(lower.translate(self.letters))
+            ids = into[lower] = array("I", [t.id for t in tokens]).tobytes()
+        if unit is not word:
+            into[word] = ids + self.stops[word[-1]]
+        elif word != lower:
+            into[word] = ids
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words.difference(self) if len(w) <= self.LONGEST]
-        if len(self) + len(new) > self.LIMIT:
-            self.clear()
-            self[""] = b""
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[word] = np.array(encoded.ids, "<u4").tobytes()
+        self.rare = {}
+        for word in words.difference(self):
+            self._learn_one(word, self if len(self) < self.LIMIT else self.rare)
 
     def __missing__(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.rare[word]
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -80,19 +106,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
         ids = WordIds(shared.value)
 
         def pieces(batch: pa.RecordBatch) -> dict:
-            texts = [(t or "").replace("\n", " ") for t in batch.column(1).to_pylist()]
-            for at in range(0, len(texts), 500):
-                ids.learn(set(" ".join(texts[at : at + 500]).split(" ")))
             rows, piece, start, length, crc = [], [], [], [], []
-            for row, text in enumerate(texts):
-                data = b"".join([ids[w] for w in text.split(" ")]) + end
-                for n, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at : at + 4 * capacity]
-                    rows.append(row)
-                    piece.append(n)
-                    start.append(at // 4)
-                    length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
+            for first in range(0, batch.num_rows, 500):
+                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).slice(first, 500).to_pylist()]
+                ids.learn(set().union(*texts))
+                for row, words in enumerate(texts, first):
+                    data = b"".join(map(ids.__getitem__, words)) + end
+                    for n, at in enumerate(range(0, len(data), 4 * capacity)):
+                        part = data[at : at + 4 * capacity]
+                        rows.append(row)
+                        piece.append(n)
+                        start.append(at // 4)
+                        length.append(len(part) // 4)
+                        crc.append(zlib.crc32(part))
             return {"id": batch.column(0).take(pa.array(rows, pa.int64())), "piece": piece, "start": start,
                     "length": length, "ids_crc32": crc}
 
