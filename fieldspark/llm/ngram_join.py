@@ -4,20 +4,20 @@ Two sets with a Jaccard similarity of at least t share one of their rarest eleme
 sorted in one common order, it is enough to compare the first (1 - t) of it, its prefix. Documents
 with equal sets are taken as one, and those with equal prefixes and sizes form a group. Groups that
 share a prefix element and whose sizes fit make a pair, the pair is expanded to its members, and these
-are verified against their whole sets.
+are verified against their whole sets. Pairs with the most central document of each prefix element
+come first; what they connect needs no further pairs, so a large group of near copies costs about as
+many pairs as it has members.
 
 The common order puts frequent n-grams last, so that boilerplate does not bring documents together.
 Any order gives the same links, so the counts behind it may be rough: each task counts its own
-documents and reports what it saw more than once, and only the `FREQUENT` highest sums are kept.
+texts and reports what it saw more than once, and only the `FREQUENT` highest sums are kept.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldspark.llm.components import connected_components
@@ -27,6 +27,8 @@ from fieldspark.session import cut, discard
 FREQUENT = 500_000  # n-grams in the table that every task holds: 6 MB
 COUNTED = 4_000_000  # n-grams that a task counts at once
 SKETCH_WORDS = 4
+LARGE_SKETCH = 4096  # bits
+BROADCAST_IDS = 1_000_000  # 8 MB
 
 
 class WordHashes(dict):
@@ -41,8 +43,8 @@ class WordHashes(dict):
         return value
 
 
-def ngram_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct n-grams of words, with A-Z in lower case.
+def ngrams(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
+    """64-bit hashes of a text's n-grams of words, with A-Z in lower case.
 
     A text with fewer words is one n-gram as a whole; one without words has none.
     """
@@ -55,7 +57,7 @@ def ngram_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     for n in range(size):
         total = (total ^ values[n : n + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(32)
-    return np.unique(total)
+    return total
 
 
 def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                held.append(ngram_set(text, words, hashes))
+                held.append(ngrams(text, words, hashes))
                 size += len(held[-1])
                 if size >= COUNTED:
                     yield repeated()
@@ -96,21 +98,25 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     def convert():
         hashes = WordHashes()
         grams, times = frequent.value
+        low = np.uint64((1 << 22) - 1)
+        listed = np.zeros(1 << 22, bool)  # most n-grams are not in the table, and this tells faster
+        listed[(grams & low).astype(np.int64)] = True
 
         def describe(batch: pa.RecordBatch) -> dict:
             out = {"id": batch.column(0), "n": [], "h1": [], "h2": [], "prefix": []}
             sketches = []
             for text in batch.column(1).to_pylist():
-                own = ngram_set(text, words, hashes)
+                own = np.unique(ngrams(text, words, hashes))
                 size = len(own)
                 length = size - -(-similarity * size // 100) + 1 if size else 0
-                weight = np.zeros(size)
-                if len(grams):
-                    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                    weight = np.where(grams[at] == own, times[at], 0)
-                prefix = own[np.lexsort((own, weight))[:length]]
-                odd = np.bincount((own >> np.uint64(3)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                looked_up = np.flatnonzero(listed[(own & low).astype(np.int64)])
+                at = np.minimum(np.searchsorted(grams, own[looked_up]), max(0, len(grams) - 1))
+                weight = np.zeros(size, np.int64)
+                weight[looked_up] = np.where(grams[at] == own[looked_up], times[at], 0) if len(grams) else 0
+                prefix = own[weight == 0][:length]
+                if len(prefix) < length:
+                    prefix = own[np.lexsort((own, weight))[:length]]
+                sketches.append(_odd_residues(own, 64 * SKETCH_WORDS).view(np.int64))
                 out["n"].append(size)
                 out["h1"].append(int((own * np.uint64(0xFF51AFD7ED558CCD)).sum().view(np.int64)))
                 out["h2"].append(int(((own ^ (own >> np.uint64(29))) * (own | np.uint64(1))).sum().view(np.int64)))
@@ -125,45 +131,106 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     return arrow_map(docs, convert, f"id {kind}, n long, h1 long, h2 long, prefix array<long>, {sketch}")
 
 
-def _candidates(sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs `a, b` of ids that may be similar enough; every pair that is stands among them."""
+def _postings(groups: DataFrame) -> DataFrame:
+    """`gram, gid, n`: the prefix elements that several groups have."""
+    gram = Window.partitionBy("gram")
+    return (groups.select(F.explode("prefix").alias("gram"), "gid", "n").withColumn("met", F.count("*").over(gram))
+            .filter("met > 1").drop("met"))
+
+
+def _fits(a: str, b: str, similarity: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
+
+
+def _near(similarity: int, a: str = "a_", b: str = "b_") -> Column:
+    """Whether two members may be similar enough, by their sizes and sketches."""
     share = similarity / 100
-    named = sets.withColumn("key", F.xxhash64("prefix"))
-    groups = named.groupBy("n", "key").agg(F.min("id").alias("gid"), F.first("prefix").alias("prefix"))
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    members = named.join(groups.drop("prefix"), ["n", "key"]).select("gid", "id", "n", *sketch)
-
-    postings = groups.select("gid", "n", F.explode("prefix").alias("gram"))
-    met = postings.join(postings.groupBy("gram").count().filter("count > 1"), "gram", "left_semi")
-    a, b = met.alias("a"), met.alias("b")
-    fits = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.gid") < F.col("b.gid")) & (
-        F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * similarity)
-    pairs = (a.join(b, fits).select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).distinct()
-             .union(groups.select(F.col("gid").alias("ga"), F.col("gid").alias("gb"))))
-
-    first = members.select([F.col(c).alias(f"a_{c}") for c in members.columns])
-    second = members.select([F.col(c).alias(f"b_{c}") for c in members.columns])
-    differ = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in sketch), F.lit(0))
-    near = differ * (1 + share) <= (F.col("a_n") + F.col("b_n")) * (1 - share) + 1e-6
-    other = (F.col("ga") < F.col("gb")) | (F.col("a_id") < F.col("b_id"))
-    return (pairs.join(first, F.col("ga") == F.col("a_gid"))
-            .join(second, (F.col("gb") == F.col("b_gid")) & other & near)
+    differ = sum((F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return differ * (1 + share) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (1 - share) + 1e-6
+
+
+def _side(members: DataFrame, name: str) -> DataFrame:
+    return members.select([F.col(c).alias(f"{name}_{c}") for c in members.columns])
+
+
+def _central_pairs(members: DataFrame, postings: DataFrame, similarity: int) -> DataFrame:
+    """For each shared element, the most central group's first member with every other member.
+
+    An original shares more of its prefix than its edited copies do, so most copies are linked by
+    these pairs, whose number follows that of the postings.
+    """
+    shared = postings.groupBy("gid").agg(F.count("*").alias("shared"))
+    central = (postings.join(shared, "gid").groupBy("gram")
+               .agg(F.max(F.struct("shared", "gid", "n")).alias("top")).select("gram", "top.gid", "top.n"))
+    a, b = central.alias("a"), postings.alias("b")
+    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.gid") != F.col("b.gid")) & _fits("a.n", "b.n", similarity))
+             .select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).distinct()
+             .union(members.filter("id <> gid").select(F.col("gid").alias("ga"), F.col("gid").alias("gb")).distinct()))
+    return (pairs.join(_side(members.filter("id = gid"), "a"), F.col("ga") == F.col("a_gid"))
+            .join(_side(members, "b"), (F.col("gb") == F.col("b_gid")) & (F.col("a_id") != F.col("b_id")) & _near(similarity))
+            .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+
+
+def _other_pairs(members: DataFrame, postings: DataFrame, similarity: int) -> DataFrame:
+    """All other pairs of members that may be similar enough and whose `component` still differs.
+    Groups of one member are compared by their sketches before they are expanded."""
+    spread = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.first("n").alias("n"),
+                                        (F.count("*") == 1).alias("single"), *[F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH_WORDS)])
+    known = postings.drop("n").join(spread, "gid")
+    open_grams = known.groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low <> high").select("gram")
+    known = known.join(open_grams, "gram", "left_semi")
+    a, b = known.alias("a"), known.alias("b")
+    apart = (F.least("a.low", "b.low") != F.greatest("a.high", "b.high")) & (
+        ~(F.col("a.single") & F.col("b.single")) | _near(similarity, "a.", "b."))
+    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.gid") < F.col("b.gid")) & apart & _fits("a.n", "b.n", similarity))
+             .select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).distinct()
+             .union(spread.filter("low <> high").select(F.col("gid").alias("ga"), F.col("gid").alias("gb"))))
+    once = (F.col("ga") < F.col("gb")) | (F.col("a_id") < F.col("b_id"))
+    return (pairs.join(_side(members, "a"), F.col("ga") == F.col("a_gid"))
+            .join(_side(members, "b"), (F.col("gb") == F.col("b_gid")) & (F.col("a_component") != F.col("b_component")) & once & _near(similarity))
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
 
 
+def _odd_residues(own: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each residue of the hashes, set if an odd number of them have it."""
+    odd = np.bincount((own >> np.uint64(3)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    """The pairs whose whole sets are similar enough. Larger sketches sort out most of the others
+    before whole sets are brought together."""
+    ids = cut(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
 
     def convert():
         hashes = WordHashes()
-        return lambda batch: {"id": batch.column(0), "grams": [
-            ngram_set(t, words, hashes).tobytes() for t in batch.column(1).to_pylist()]}
+
+        def describe(batch: pa.RecordBatch) -> dict:
+            sets = [np.unique(ngrams(t, words, hashes)) for t in batch.column(1).to_pylist()]
+            return {"id": batch.column(0), "n": [len(s) for s in sets], "grams": [s.tobytes() for s in sets],
+                    "bits": [_odd_residues(s, LARGE_SKETCH).tobytes() for s in sets]}
+
+        return describe
 
     kind = docs.schema["id"].dataType.simpleString()
-    grams = cut(arrow_map(docs.join(ids, "id", "left_semi"), convert, f"id {kind}, grams binary"))
-    sides = pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
-        grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
+    few = ids.count() <= BROADCAST_IDS  # else Spark joins by a shuffle of the texts
+    known = cut(arrow_map(docs.join(F.broadcast(ids) if few else ids, "id", "left_semi"), convert,
+                          f"id {kind}, n long, grams binary, bits binary"))
+
+    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(known.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in "ab"])
+
+    def sketched():
+        def near(batch: pa.RecordBatch) -> dict:
+            bits = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for i in (4, 5)]
+            differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            return {"a": batch.column(0), "b": batch.column(1), "fits": differ * (100 + similarity) <= sizes * (100 - similarity)}
+
+        return near
 
     def compare():
         def linked(batch: pa.RecordBatch) -> dict:
@@ -172,13 +239,15 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, similarity: int) ->
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 answers.append(100 * both >= similarity * (len(x) + len(y) - both))
-            return {"a": batch.column(0), "b": batch.column(1), "linked": answers}
+            return {"a": batch.column(0), "b": batch.column(1), "fits": answers}
 
         return linked
 
-    found = cut(arrow_map(sides.select("a", "b", "x", "y"), compare, f"a {kind}, b {kind}, linked boolean").filter("linked"))
-    discard(grams)
-    return found.select("a", "b")
+    answer = f"a {kind}, b {kind}, fits boolean"
+    near = cut(arrow_map(sides(pairs, "n", "bits"), sketched, answer).filter("fits").select("a", "b"))
+    found = cut(arrow_map(sides(near, "grams"), compare, answer).filter("fits").select("a", "b"))
+    discard(known, ids, near)
+    return found
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: int = 80, id_column: str = "doc_id",
@@ -198,8 +267,19 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: int = 80, id_col
     filled = sets.filter("n > 0 and id is not null")
     distinct = cut(filled.groupBy(*same).agg(F.min("id").alias("id"), *[
         F.first(c).alias(c) for c in ("prefix", *(f"s{i}" for i in range(SKETCH_WORDS)))]))
-    pairs = cut(_candidates(distinct, similarity))
-    links = _verified(texts, pairs, words, similarity)
+    keyed = distinct.withColumn("key", F.xxhash64("prefix"))
+    groups = keyed.groupBy("n", "key").agg(F.min("id").alias("gid"), F.first("prefix").alias("prefix"))
+    members = cut(keyed.drop("prefix", "h1", "h2").join(groups.drop("prefix"), ["n", "key"]).drop("key"))
+    postings = cut(_postings(groups))
+
+    # Only components are wanted, so pairs that the central documents already connect need no check.
+    central = cut(_central_pairs(members, postings, similarity))
+    links = _verified(texts, central, words, similarity)
+    labelled = cut(members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    others = cut(_other_pairs(labelled, postings, similarity))
+    links = links.union(_verified(texts, others, words, similarity))
+    discard(members, postings, central, labelled, others)
+
     copies = filled.join(distinct.select(*same, F.col("id").alias("first")), same).select("id", "first")
     repeated = copies.filter("id <> first")
     groups = connected_components(links.union(repeated.select(F.col("id").alias("a"), F.col("first").alias("b"))))
