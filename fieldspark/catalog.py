@@ -178,7 +178,15 @@ DATASETS: tuple[Dataset, ...] = (
     )),
 )
 
-BY_NAME: dict[str, Dataset] = {d.name: d for d in DATASETS}
+# Contracts are staged on their own: they refer to customers and sites, and nothing refers to them.
+CONTRACTS = Dataset("service_contracts", ("contract_id",), (
+    Field("contract_id"), _ref("customer_id", "customers"), _ref("site_id", "sites"),
+    _enum("contract_type", ("BASIC", "STANDARD", "PREMIUM")), Field("start_date", DATE), Field("end_date", DATE),
+    Field("response_sla_hours", INTEGER), Field("resolution_sla_hours", INTEGER),
+    _enum("contract_status", ("DRAFT", "ACTIVE", "EXPIRED", "CANCELLED")), *_AUDIT,
+), versioned=True)
+
+BY_NAME: dict[str, Dataset] = {d.name: d for d in (*DATASETS, CONTRACTS)}
 DATASET_NAMES: tuple[str, ...] = tuple(d.name for d in DATASETS)
 
 

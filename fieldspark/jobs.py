@@ -98,16 +98,16 @@ def export_tables(spark: SparkSession, source_dir: str, sample: int | None = Non
     """Write every staged table as CSV; returns the written path and row count per table."""
     w = _w(spark, source_dir)
     out = work_dir(spark, source_dir, "export")
-    rows = []
+    rows, exported = [], {}
     for n in C.DATASET_NAMES:
         ds = C.dataset(n)
         df = w.staged(n).select(*ds.field_names)
         path = os.path.join(out, n)
         E.write_csv(df, path, order_by=list(ds.key), sample=sample)
         rows.append((n, path))
+        exported[n] = E.csv_ready(df, list(ds.key), sample)
     paths = spark.createDataFrame(rows, "table_name string, path string")
-    counts = P.relation_counts({n: spark.read.option("header", True).csv(p) for n, p in rows})
-    return paths.join(counts, "table_name")
+    return paths.join(P.relation_counts(exported), "table_name")
 
 
 # -- staging and history ------------------------------------------------------
@@ -148,6 +148,10 @@ def dim_technician(spark: SparkSession, source_dir: str) -> DataFrame:
     return _w(spark, source_dir).dim_technician
 
 
+def dim_service_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _w(spark, source_dir).dim_service_contract
+
+
 def dim_part(spark: SparkSession, source_dir: str) -> DataFrame:
     return _w(spark, source_dir).dim_part
 
@@ -378,9 +382,12 @@ def technician_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- monitoring -----------------------------------------------------------------
-def _ingested(spark: SparkSession, source_dir: str) -> str:
+def _ingested(spark: SparkSession, source_dir: str, completed: int = 1) -> str:
+    """The folder of the stored run audit. Reports only read it; an ingest runs only where fewer runs
+    than the report needs have completed."""
     target = work_dir(spark, source_dir, "ingest")
-    I.run_ingest(spark, source_dir, target)
+    while I.completed_runs(spark, target) < completed:
+        I.run_ingest(spark, source_dir, target)
     return target
 
 
@@ -398,10 +405,8 @@ def latest_run_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rerun_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest, ingest again (which must load nothing) and compare the two newest runs."""
-    target = _ingested(spark, source_dir)
-    I.run_ingest(spark, source_dir, target)
-    return O.rerun_comparison(I.runs(spark, target))
+    """Compare the two newest completed runs; a second one over the same extracts loads nothing."""
+    return O.rerun_comparison(I.runs(spark, _ingested(spark, source_dir, completed=2)))
 
 
 def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -576,5 +581,12 @@ def streaming_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assign_sla_deadlines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """SLA deadlines per staged case; the extracts carry no contract table, so defaults apply."""
-    return A.assign_sla_deadlines(_w(spark, source_dir).staged("customer_cases"))
+    """SLA deadlines per staged case from the contract that covers it, or from the default hours."""
+    w = _w(spark, source_dir)
+    return A.assign_sla_deadlines(w.staged("customer_cases"), w.dim_service_contract)
+
+
+def contract_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sites and assets under an active service contract, per region."""
+    w = _w(spark, source_dir)
+    return A.contract_coverage(w.dim_service_contract, w.dim_site, w.dim_asset, w.as_of)

@@ -43,6 +43,15 @@ def current_assets(dim_ast: DataFrame) -> DataFrame:
     return dim_ast.where(F.col("is_current"))
 
 
+def dim_service_contract(contracts: DataFrame, dim_cust: DataFrame, dim_st: DataFrame) -> DataFrame:
+    """One row per contract whose customer and site are known."""
+    return (contracts.join(dim_cust.select("customer_id", "customer_key"), "customer_id")
+            .join(dim_st.select("site_id", "site_key"), "site_id")
+            .select(fc.surrogate_key("contract_id").alias("contract_key"), "contract_id", "customer_key", "site_key",
+                    "customer_id", "site_id", "contract_type", "start_date", "end_date", "response_sla_hours",
+                    "resolution_sla_hours", "contract_status"))
+
+
 def dim_technician(technicians: DataFrame) -> DataFrame:
     return technicians.select(
         fc.surrogate_key("technician_id").alias("technician_key"), "technician_id", "technician_name",

@@ -83,6 +83,10 @@ TIME_ORDER: dict[str, tuple[tuple[str, str, str], ...]] = {
         ("raised_at", "acknowledged_at", "acknowledged_at"),
         ("raised_at", "cleared_at", "cleared_at"),
     ),
+    "service_contracts": (
+        ("start_date", "end_date", "end_date"),
+        ("created_at", "updated_at", "updated_at"),
+    ),
 }
 
 # Numeric bounds: (field, code, predicate that fails).
@@ -97,6 +101,10 @@ BOUNDS: dict[str, tuple[tuple[str, str, str], ...]] = {
         ("unit_cost_eur", NEGATIVE_MONETARY_VALUE, "negative"),
     ),
     "service_costs": (("cost_amount_eur", NEGATIVE_MONETARY_VALUE, "negative"),),
+    "service_contracts": (
+        ("response_sla_hours", INVALID_NUMERIC_VALUE, "not_positive"),
+        ("resolution_sla_hours", INVALID_NUMERIC_VALUE, "not_positive"),
+    ),
 }
 
 # Parent attributes other rules read from the visible parent row.

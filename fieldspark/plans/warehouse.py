@@ -8,10 +8,10 @@ lineage and lets a job survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldspark import catalog as C
 from fieldspark.functions import columns as fc
@@ -30,10 +30,22 @@ REPORTING_AS_OF = "2026-08-04T12:00:00Z"
 _OPEN: dict[tuple, "ServiceWarehouse"] = {}
 
 
+def _state(spark: SparkSession, source_dir: str) -> int:
+    """Changes when files are added to the folder or its tables, or replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for entry in fs.listStatus(path):
+        found.append((entry.getPath().getName(), entry.getModificationTime(), entry.getLen()))
+        if entry.isDirectory():
+            found += [(f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in fs.listStatus(entry.getPath())]
+    return hash(tuple(sorted(found)))
+
+
 def warehouse(spark: SparkSession, source_dir: str, as_of: str = REPORTING_AS_OF,
               source_format: str = "parquet") -> "ServiceWarehouse":
-    """The warehouse of a source folder, shared by every job of this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, source_format)
+    """The warehouse of a source folder as it is now, shared by every job of this session."""
+    key = (spark.sparkContext.applicationId, source_dir, _state(spark, source_dir), as_of, source_format)
     if key not in _OPEN:
         _OPEN[key] = ServiceWarehouse(spark, source_dir, as_of, source_format)
     return _OPEN[key]
@@ -85,6 +97,17 @@ class ServiceWarehouse:
     def asset_history(self) -> DataFrame:
         return cut(H.asset_history(self.stored("assets")))
 
+    @cached_property
+    def contracts(self) -> DataFrame:
+        """Latest accepted version of each service contract. Its customer and site must have been
+        accepted in the same batch or an earlier one."""
+        name = C.CONTRACTS.name
+        rows = self.prepared_rows(name).where(F.size("_static") == 0)
+        for parent in C.CONTRACTS.foreign_keys:
+            known = self.stored(parent.references).groupBy(parent.name).agg(F.min(X.BATCH_DATE).alias("_since"))
+            rows = rows.join(known, parent.name).where(F.col("_since") <= F.col(X.BATCH_DATE)).drop("_since")
+        return cut(stage(rows, name))
+
     # -- dimensions ----------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -98,6 +121,10 @@ class ServiceWarehouse:
     def dim_asset(self) -> DataFrame:
         return cut(S.dim_asset(self.asset_history, self.dim_site))
 
+    @cached_property
+    def dim_service_contract(self) -> DataFrame:
+        return S.dim_service_contract(self.contracts, self.dim_customer, self.dim_site)
+
     @cached_property
     def dim_technician(self) -> DataFrame:
         return S.dim_technician(self.staged("technicians"))

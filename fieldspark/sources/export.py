@@ -37,6 +37,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, sampl
         csv_ready(df, order_by, sample)
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
         .csv(path)

@@ -107,10 +107,11 @@ def read_csv_extracts(spark: SparkSession, folder: str, name: str) -> DataFrame:
         .select("*", F.col("_metadata.file_name").alias(C.SOURCE_FILE),
                 F.monotonically_increasing_id().alias("_pos"))
     )
-    # A malformed record is too long when it still has a value after the header's last column.
+    # An end mark after a malformed record's last value shows where it ends, even if that value is empty.
     extra = ", ".join(f"c{i} string" for i in range(len(fields) + 1))
-    parsed = F.from_csv(F.col("_corrupt"), extra, {"escape": '"'})
-    too_long = F.col("_corrupt").isNotNull() & parsed[f"c{len(fields)}"].isNotNull()
+    parsed = F.from_csv(F.concat("_corrupt", F.lit(",\x01")), extra, {"escape": '"'})
+    ended = F.array_contains(F.array(*[F.coalesce(parsed[f"c{i}"], F.lit("")) for i in range(len(fields) + 1)]), "\x01")
+    too_long = F.col("_corrupt").isNotNull() & ~ended
     df = df.withColumn("_too_long", too_long)
     numbered = df.withColumn(
         C.SOURCE_ROW,
