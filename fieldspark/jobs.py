@@ -410,17 +410,20 @@ def rerun_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Health of the latest ingest run, of the written warehouse build against the model, of the
-    stored quality results and of the published predictions."""
-    w = _w(spark, source_dir)
+    """Health, at this moment, of the latest ingest run, of the written warehouse against what the
+    extracts yield now, of the stored quality results and of the published predictions.
+
+    The warehouse is built only if there is none, so a build that is out of date fails its counts.
+    """
     target = _ingested(spark, source_dir)
-    build_warehouse(spark, source_dir)
     out = work_dir(spark, source_dir, "warehouse")
+    if not I._exists(spark, os.path.join(out, "quality_results")):
+        build_warehouse(spark, source_dir)
     written = {n: spark.read.parquet(os.path.join(out, n)) for n in BUILT_TABLES}
     expected = {r["table_name"]: r["row_count"] for r in P.relation_counts(built_tables(spark, source_dir)).collect()}
     quality = spark.read.parquet(os.path.join(out, "quality_results"))
     return O.health_report(I.runs(spark, target), P.relation_counts(written), expected, quality,
-                           _published(spark, source_dir), F.lit(w.as_of_text).cast("timestamp"))
+                           _published(spark, source_dir), F.current_timestamp())
 
 
 # -- note enrichment ------------------------------------------------------------

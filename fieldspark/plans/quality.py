@@ -72,7 +72,7 @@ TABLE_RULES = {
                              {"asset_id": "dim_asset", "related_case_id": "fact_service_case"}),
     "fact_technician_note": (["note_id"], None, {"note_type": C.NOTE_TYPES},
                              {"service_order_id": "fact_service_order", "technician_id": "dim_technician"}),
-    "mart_service_operations": (["month", "region", "priority", "fault_category"], None, {}, {}),
+    "mart_service_operations": (["case_month", "region", "priority", "fault_category"], None, {}, {}),
     "mart_asset_reliability": (["asset_id"], None, {}, {"asset_id": "dim_asset"}),
     "mart_customer_performance": (["customer_id"], None, {}, {"customer_id": "dim_customer"}),
 }
