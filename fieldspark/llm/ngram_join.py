@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldspark.llm.components import connected_components
-from fieldspark.llm.rows import arrow_map
+from fieldspark.llm.rows import arrow_map, release_memory
 from fieldspark.session import cut, discard
 
 FREQUENT = 500_000  # n-grams in the table that every task holds: 6 MB
@@ -32,7 +32,7 @@ BROADCAST_IDS = 1_000_000  # 8 MB
 
 
 class WordHashes(dict):
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
@@ -79,6 +79,7 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
                     held, size = [], 0
         if held:
             yield repeated()
+        release_memory()
 
     counts = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()

@@ -41,7 +41,7 @@ class WordIds(dict):
     next call of `learn`.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 400_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -107,8 +107,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
 
         def pieces(batch: pa.RecordBatch) -> dict:
             rows, piece, start, length, crc = [], [], [], [], []
-            for first in range(0, batch.num_rows, 500):
-                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).slice(first, 500).to_pylist()]
+            for first in range(0, batch.num_rows, 100):
+                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).slice(first, 100).to_pylist()]
                 ids.learn(set().union(*texts))
                 for row, words in enumerate(texts, first):
                     data = b"".join(map(ids.__getitem__, words)) + end

@@ -23,6 +23,11 @@ def keep_rows(docs: DataFrame, kept: DataFrame, keys: dict[str, Column]) -> Data
     return left.join(right, same, "left_semi").withColumn("nth", nth).filter("nth = 1").select("row.*")
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for later batches: Spark holds on to the Python worker for other tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_map(df: DataFrame, convert: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
     """Apply a function to every Arrow batch. `convert` runs once per task and returns that function,
     which returns the columns of the result by name."""
@@ -36,5 +41,6 @@ def arrow_map(df: DataFrame, convert: Callable[[], Callable[[pa.RecordBatch], di
         for batch in batches:
             columns = apply(batch)
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in target], schema=target)
+        release_memory()
 
     return df.mapInArrow(run, schema)
