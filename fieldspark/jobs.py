@@ -25,6 +25,7 @@ from fieldspark.plans import monitoring as O
 from fieldspark.plans import profiling as P
 from fieldspark.plans import quality as Q
 from fieldspark.plans import reconcile as RC
+from fieldspark.plans import trends as T
 from fieldspark.plans.notes import NoteEnrichment
 from fieldspark.plans.warehouse import warehouse
 from fieldspark.session import checkpoint_dir, prepare
@@ -381,6 +382,19 @@ def technician_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.technician_workload(w.fact_service_order_full, w.fact_technician_note)
 
 
+def month_end_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open-case backlog at every past month end, replayed from the status history."""
+    w = _w(spark, source_dir)
+    return T.month_end_backlog(w.fact_service_case_full, w.staged("case_status_history"), w.as_of)
+
+
+def asset_risk_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current assets with their risk signals of the past year; two or more make an asset high-risk."""
+    w = _w(spark, source_dir)
+    return T.asset_risk_signals(w.dim_asset, w.repeat_failure, w.fact_equipment_alert_full, w.downtime_islands,
+                                w.fact_service_cost, w.fact_service_order_full, w.fact_service_case_full, w.as_of)
+
+
 # -- monitoring -----------------------------------------------------------------
 def _ingested(spark: SparkSession, source_dir: str, completed: int = 1) -> str:
     """The folder of the stored run audit. Reports only read it; an ingest runs only where fewer runs
@@ -484,31 +498,32 @@ def validate_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrichment_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Holdout quality of the structured output: F1 and accuracy, component and team accuracy, validity."""
-    n = _notes(spark, source_dir)
-    pred = n.holdout_predictions.join(n.labeled.select("note_id", "fault_label", "priority_label"), "note_id")
-    fault = N.classification_quality(pred, "fault_label", "predicted_fault")
-    prio = N.classification_quality(pred, "priority_label", "predicted_priority")
-    comp = N._lookup(N.COMPONENT_BY_FAULT, F.col("fault_label"))
-    team = N._lookup(N.TEAM_BY_FAULT, F.col("fault_label"))
-    rest = pred.agg(
-        F.avg((F.col("component") == comp).cast("double")).alias("component_accuracy"),
-        F.avg((F.col("team") == team).cast("double")).alias("team_accuracy"),
-        F.avg(F.col("output_valid").cast("double")).alias("validity_rate"),
-    ).withColumn("failure_rate", F.lit(1.0) - F.col("validity_rate"))
-    return fault.select(F.col("rows").alias("holdout_rows"), F.col("macro_f1").alias("fault_macro_f1"),
-                        F.col("accuracy").alias("fault_accuracy")).crossJoin(
-        prio.select(F.col("macro_f1").alias("priority_macro_f1"), F.col("accuracy").alias("priority_accuracy"))
-    ).crossJoin(rest)
-
-
-def _published_path(spark: SparkSession, source_dir: str) -> str:
-    return work_dir(spark, source_dir, "published_predictions")
-
-
-def publish(spark: SparkSession, source_dir: str, batch: DataFrame) -> DataFrame:
-    """Upsert a prediction batch into the published table (written to a new version folder)."""
-    root = _published_path(spark, source_dir)
+    """Holdout quality of the structured output: F1 and accuracy, component and team accuracy, validity,
+    and the mean latency of a note."""
+    return _notes(spark, source_dir).metrics()
+
+
+def note_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Release report of the note models: split sizes, quality on plain and masked text, and the gates."""
+    return _notes(spark, source_dir).evaluation_report
+
+
+def score_new_notes(spark: SparkSession, source_dir: str, trained_until: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Score the notes that arrived after training with the saved models, and publish the predictions."""
+    scored = _notes(spark, source_dir).score_new(trained_until)
+    if not scored.isEmpty():
+        publish(spark, source_dir, scored, "new_note_predictions")
+    return scored.select("note_id", "model_version", "predicted_fault", "fault_confidence", "predicted_priority",
+                         "priority_confidence", "component", "team")
+
+
+def _published_path(spark: SparkSession, source_dir: str, table: str = "published_predictions") -> str:
+    return work_dir(spark, source_dir, table)
+
+
+def publish(spark: SparkSession, source_dir: str, batch: DataFrame, table: str = "published_predictions") -> DataFrame:
+    """Upsert a prediction batch into a published table (written to a new version folder)."""
+    root = _published_path(spark, source_dir, table)
     current = os.path.join(root, "CURRENT")
     target = None
     version = 0

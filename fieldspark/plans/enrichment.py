@@ -252,7 +252,7 @@ def _balanced(df: DataFrame, label: str) -> DataFrame:
     return df.join(F.broadcast(counts), label).withColumn("weight", F.lit(float(n)) / (F.lit(float(k)) * F.col("_c")))
 
 
-def fit_classifier(train: DataFrame, label: str, classes: list[str], max_iter: int = 200):
+def fit_classifier(train: DataFrame, label: str, classes: list[str], max_iter: int = 2000):
     """Multinomial logistic regression equivalent to an L2 penalty with C = 1 on balanced weights."""
     if train.count() < 20 or train.select(label).distinct().count() < 2:
         raise ValueError(f"{label}: at least 20 rows and 2 labels are needed to train")
@@ -289,6 +289,22 @@ def classification_quality(df: DataFrame, actual: str, predicted: str) -> DataFr
     return acc.crossJoin(macro)
 
 
+def enrichment_quality(pred: DataFrame) -> DataFrame:
+    """One row of quality measures of structured output that carries `fault_label` and `priority_label`."""
+    fault = classification_quality(pred, "fault_label", "predicted_fault")
+    prio = classification_quality(pred, "priority_label", "predicted_priority")
+    comp, team = _lookup(COMPONENT_BY_FAULT, F.col("fault_label")), _lookup(TEAM_BY_FAULT, F.col("fault_label"))
+    rest = pred.agg(
+        F.avg((F.col("component") == comp).cast("double")).alias("component_accuracy"),
+        F.avg((F.col("team") == team).cast("double")).alias("team_accuracy"),
+        F.avg(F.col("output_valid").cast("double")).alias("validity_rate"),
+    ).withColumn("failure_rate", F.lit(1.0) - F.col("validity_rate"))
+    return fault.select(F.col("rows").alias("holdout_rows"), F.col("macro_f1").alias("fault_macro_f1"),
+                        F.col("accuracy").alias("fault_accuracy")).crossJoin(
+        prio.select(F.col("macro_f1").alias("priority_macro_f1"), F.col("accuracy").alias("priority_accuracy"))
+    ).crossJoin(rest)
+
+
 # -- structured output --------------------------------------------------------------
 def structured_enrichment(scored: DataFrame, scored_at: Column, model_version: str = MODEL_VERSION) -> DataFrame:
     fault, prio = F.col("predicted_fault"), F.col("predicted_priority")

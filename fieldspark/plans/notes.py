@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from functools import cached_property, reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -17,9 +18,19 @@ from fieldspark.session import cut
 FAULTS = sorted(C.FAULT_CATEGORIES)
 PRIORITY_CLASSES = list(N.PRIORITIES)
 
+# Measures of the release report, by the column that holds them, and the least value that a release needs.
+REPORTED = {
+    "fault_macro_f1": "fault_macro_f1", "fault_accuracy": "fault_accuracy", "priority_macro_f1": "priority_macro_f1",
+    "priority_accuracy": "priority_accuracy", "component_accuracy": "component_accuracy",
+    "recommended_team_accuracy": "team_accuracy", "structured_output_validity_rate": "validity_rate",
+    "failure_rate": "failure_rate",
+}
+RELEASE_GATES = {"fault_macro_f1": 0.85, "priority_macro_f1": 0.8, "component_accuracy": 0.85,
+                 "structured_output_validity_rate": 1.0}
+
 
 class NoteEnrichment:
-    def __init__(self, w, model_dir: str, max_iter: int = 200):
+    def __init__(self, w, model_dir: str, max_iter: int = 2000):
         self.w = w
         self.max_iter = max_iter
         self.spark = w.spark
@@ -105,12 +116,68 @@ class NoteEnrichment:
         return self._fit(cut(self._vectors(self.train_vocab, self._side("train"), "feature_text")))
 
     @cached_property
-    def holdout_predictions(self) -> DataFrame:
-        models = self.holdout_models
-        test = self._vectors(self.train_vocab, self._side("test"), "feature_text")
-        scored = self._score(models, test).join(self.labeled.select("note_id", "note_type"), "note_id")
+    def holdout(self) -> dict[str, tuple[DataFrame, float]]:
+        """Predictions with their true labels, and milliseconds per note from text to output, for the plain
+        and the masked text of the holdout."""
+        models, notes = self.holdout_models, self._side("test")
+        labels = self.labeled.select("note_id", "fault_label", "priority_label")
+        count, found = notes.count(), {}
+        for text in ("feature_text", "masked_text"):
+            began = time.perf_counter()
+            output = cut(self._output(self._score(models, self._vectors(self.train_vocab, notes, text))))
+            found[text] = output.join(labels, "note_id"), (time.perf_counter() - began) * 1000 / count
+        return found
+
+    def _output(self, scored: DataFrame) -> DataFrame:
+        scored = scored.join(self.labeled.select("note_id", "note_type"), "note_id")
         return N.validate_predictions(N.structured_enrichment(scored, self.scored_at))
 
+    def metrics(self) -> DataFrame:
+        """Quality and mean latency on the plain holdout, in one row."""
+        predictions, latency = self.holdout["feature_text"]
+        return N.enrichment_quality(predictions).withColumn("mean_latency_ms", F.lit(latency))
+
+    @cached_property
+    def evaluation_report(self) -> DataFrame:
+        """One row per measure with its plain and masked value and, where a release needs one, its gate."""
+        sides = F.struct(F.max((F.col("split") == "train").cast("int")).alias("train"),
+                         F.max((F.col("split") == "test").cast("int")).alias("test"))
+        orders = self.split.groupBy("service_order_id").agg(sides.alias("s")).agg(
+            F.sum("s.train").alias("train_service_orders"), F.sum("s.test").alias("test_service_orders"),
+            F.sum(F.col("s.train") * F.col("s.test")).alias("service_order_overlap"))
+        notes = self.split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                               F.count_if(F.col("split") == "test").alias("test_rows"))
+        sizes = {**notes.first().asDict(), **orders.first().asDict()}
+        rows = [(name, float(value), float(value)) for name, value in sizes.items()]
+        plain, masked = (N.enrichment_quality(self.holdout[t][0]).first() for t in ("feature_text", "masked_text"))
+        rows += [(name, plain[column], masked[column]) for name, column in REPORTED.items()]
+        rows.append(("mean_latency_ms", self.holdout["feature_text"][1], self.holdout["masked_text"][1]))
+        report = self.spark.createDataFrame([(*r, RELEASE_GATES.get(r[0])) for r in rows],
+                                            "metric string, standard_value double, masked_value double, minimum double")
+        path = os.path.join(self.model_dir, "evaluation_report")
+        report.withColumn("passed", F.col("standard_value") >= F.col("minimum")).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def score_new(self, trained_until: str) -> DataFrame:
+        """Train on the notes created before a time, save the models, and score all later notes with the
+        saved models. Later notes have no part in the vocabulary, its weights or the models."""
+        created = self.w.staged("technician_notes").select("note_id", (
+            F.col("created_at") < F.lit(trained_until).cast("timestamp")).alias("known"))
+        notes = self.labeled.select("note_id", "fault_label", "priority_label").join(created, "note_id")
+        known = cut(notes.where("known"))
+        folder = os.path.join(self.model_dir, "new_notes")
+        self._features(known.select("note_id")).write.mode("overwrite").parquet(os.path.join(folder, "vocabulary"))
+        vocabulary = self.spark.read.parquet(os.path.join(folder, "vocabulary"))
+        vectors = cut(self._vectors(vocabulary, known.select("note_id"), "feature_text"))
+        later = cut(self._vectors(vocabulary, notes.where("not coalesce(known, false)").select("note_id"), "feature_text"))
+        scored = later.select("note_id")
+        for kind, order in (("fault", FAULTS), ("priority", PRIORITY_CLASSES)):
+            seen = {r[0] for r in known.select(f"{kind}_label").distinct().collect()}
+            classes, path = [c for c in order if c in seen], os.path.join(folder, kind)
+            N.fit_classifier(vectors, f"{kind}_label", classes, self.max_iter).write().overwrite().save(path)
+            scored = scored.join(N.predict(LogisticRegressionModel.load(path), later, classes, kind), "note_id")
+        return cut(self._output(scored))
+
     @cached_property
     def full_models(self):
         """Refit on every note, save, and reload (the saved models are what scoring uses)."""
