@@ -1,52 +1,60 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
-Of every window of `run` lines, the line with the smallest hash is its fingerprint, so any two equal
-runs of that length share one. Documents meet at equal fingerprints only. From there a match is
-followed in both directions, window by window, and every window that also stands earlier is deleted;
-neighbouring windows merge into maximal runs.
+A run counts from a number of lines on, or with fewer lines from a number of words on, so that a long
+paragraph is found between any neighbours. Every such run of up to `run` lines is a window. Windows
+are grouped by a hash of their lines, all but the first of a group are deleted, and those that touch
+merge into maximal runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = 3
+WORDS = 50
 
 
-def _windows(docs: DataFrame, run: int) -> DataFrame:
-    """Windows of `run` lines: the document, their first line, fingerprint and a hash of the whole window."""
+def _windows(docs: DataFrame, run: int, words: int) -> DataFrame:
+    """Windows of `run` lines, and shorter ones of at least `words` words: the document, their first line,
+    their number of lines and a hash of them."""
     hashes = F.transform("lines", lambda line: F.xxhash64(F.trim(line)))
-    starts = F.sequence(F.lit(0), F.size("hashes") - run)
-    window = F.transform(starts, lambda i: F.slice("hashes", i + 1, run))
-    return (docs.filter(F.size("lines") >= run).select("doc_id", "version", hashes.alias("hashes"))
-            .select("doc_id", "version", F.posexplode(window).alias("line", "window"))
-            .select("doc_id", "version", "line", F.array_min("window").alias("fingerprint"),
-                    F.struct(F.xxhash64("window"), F.hash("window")).alias("window")))
+    counts = F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+")))
 
+    def of(size: int) -> Column:
+        starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size)).otherwise(F.array().cast("array<int>"))
+        if size < run:
+            starts = F.filter(starts, lambda i: sum((F.get("counts", i + n) for n in range(size)), F.lit(0)) >= words)
+        return F.transform(starts, lambda i: F.struct(i.alias("line"), F.lit(size).alias("size"), F.slice("hashes", i + 1, size).alias("window")))
 
-def delete_repeated_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    return (docs.select("doc_id", "version", hashes.alias("hashes"), counts.alias("counts"))
+            .select("doc_id", "version", F.inline(F.concat(*[of(size) for size in range(1, run + 1)])))
+            .select("doc_id", "version", "line", "size", F.struct(F.xxhash64("window"), F.hash("window")).alias("window")))
+
+
+def delete_repeated_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text",
+                          words: int = WORDS) -> DataFrame:
     """One row per document: `doc_id, text, n_lines, n_removed`, with the repeated lines gone from `text`.
 
-    A line goes if it belongs to `run` consecutive lines, equal but for outer spaces, that also start
-    earlier: in a smaller id or further up in the same document. Documents are judged as they came,
+    A line goes if it belongs to `run` consecutive lines, or to fewer with at least `words` words, that
+    also start earlier, equal but for outer spaces: in a smaller id or further up in the same document. Documents are judged as they came,
     not on what is left. Null texts stay null and have no lines. Repeated rows stay alike: a row does
     not delete its own copy. Null ids count as the smallest.
     """
     split = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumns({
         "version": F.xxhash64("text"), "lines": F.coalesce(F.split("text", "\n", -1), F.array().cast("array<string>"))})
-    windows = _windows(split, run)
+    windows = _windows(split, run, words)
 
-    shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1")
-    met = windows.join(shared, "fingerprint", "left_semi")
     place = F.struct("doc_id", "version", "line")
-    first = met.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = met.join(first.drop("n"), "window").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "version", "line").distinct()
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = (windows.join(first.drop("n"), "window").filter(~place.eqNullSafe(F.col("first")))
+             .groupBy("doc_id", "version", "line").agg((F.col("line") + F.max("size")).alias("stop")))
 
     order = Window.partitionBy("doc_id", "version").orderBy("line")
-    begins = F.coalesce(F.col("line") - F.lag("line").over(order) > run, F.lit(True)).cast("int")
+    before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("line") > before, F.lit(True)).cast("int")
     runs = (later.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(order))
-            .groupBy("doc_id", "version", "nth").agg(F.min("line").alias("start"), (F.max("line") + run).alias("stop"))
+            .groupBy("doc_id", "version", "nth").agg(F.min("line").alias("start"), F.max("stop").alias("stop"))
             .groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
             .agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
 
