@@ -19,6 +19,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements whose content a browser does not show.
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "audio", "video",
           "canvas", "svg", "math"}
+# Elements that can stand in the head. Any other start tag ends an open head, as does text.
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Block elements: with a blank line around them, and with a line of their own.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr",
           "article", "section"}
@@ -103,11 +105,19 @@ class Page(HTMLParser):
     def shown(self) -> bool:
         return not self.open or self.open[-1][1]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(*self.open.pop())
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.shown:
             self.boxes[-1].write(data, bool(self.count.get("pre") or self.count.get("textarea")))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         for starts, ends, between in IMPLIED:
             if tag in starts and any(self.count.get(e) for e in ends):
                 self._end(ends, between)

@@ -16,6 +16,9 @@ from fieldspark.llm.html_text import extract_text, visible_text
     ("<table><tr><td>x<p>y</td></tr></table></table></p></li><li>z", "x\n\ny\n\n- z"),
     ("<![if x]>a<![endif]><blockquote>q<br>r</blockquote>", "a\n\n> q\n> r"),
     ("<b>" * 3000 + "deep", "deep"),
+    ("<html><head><title>t</title><body><p>text", "text"),
+    ("<head><meta charset=utf-8><style>p{}</style><template><p>no</p></template>\n<h1>A</h1><p>text", "A\n\ntext"),
+    ("<head><title>t</title>bare <b>text</b>", "bare text"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
