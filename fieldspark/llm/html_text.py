@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 # Elements without end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements whose content a browser does not show.
+# Elements whose content a browser does not show, those of drawings and formulas last.
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "audio", "video",
-          "canvas", "svg", "math"}
+          "canvas", "annotation", "annotation-xml", "clippath", "defs", "desc", "marker", "mask", "metadata", "mphantom",
+          "pattern", "symbol"}
 # Elements that can stand in the head. Any other start tag ends an open head, as does text.
 IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Block elements: with a blank line around them, and with a line of their own.
@@ -27,9 +28,11 @@ SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blo
 LINED = {"address", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption",
          "footer", "form", "header", "html", "legend", "li", "main", "menu", "nav", "option", "search", "select",
          "summary", "tr"}
+# Parts of a drawing with a line of their own.
+LABELS = {"text", "foreignobject"}
 # A start tag ends these open elements, unless one of the third set stands between.
 IMPLIED = [
-    (SPACED | LINED - {"option"}, {"p"}, {"td", "th", "caption", "button", "table"}),
+    (SPACED | LINED - {"option"}, {"p"}, {"td", "th", "caption", "button", "table", "foreignobject"}),
     ({"li"}, {"li"}, {"ul", "ol", "menu"}),
     ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
     ({"option", "optgroup"}, {"option"}, {"select"}),
@@ -122,11 +125,14 @@ class Page(HTMLParser):
             if tag in starts and any(self.count.get(e) for e in ends):
                 self._end(ends, between)
         given = dict(attrs)
-        shown = self.shown and tag not in UNSEEN and "hidden" not in given and not HIDDEN.search(given.get("style") or "")
+        style = given.get("style") or ""
+        if self.count.get("svg"):  # there, attributes can say the same
+            style += f";display:{given.get('display') or ''};visibility:{given.get('visibility') or ''}"
+        shown = self.shown and tag not in UNSEEN and "hidden" not in given and not HIDDEN.search(style)
         box = self.boxes[-1]
         if shown and tag == "br":
             box.end_line(always=True)
-        elif shown and tag in SPACED | LINED:
+        elif shown and tag in SPACED | LINED | LABELS:
             box.end_line(gap=tag in SPACED and not (tag in {"ul", "ol"} and self.lists))
         if tag in VOID:
             return
@@ -145,7 +151,9 @@ class Page(HTMLParser):
             self.boxes.append(Box())
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # outside of void elements the slash means nothing
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID and (self.count.get("svg") or self.count.get("math")):  # elsewhere the slash means nothing
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.count.get(tag):
@@ -195,7 +203,7 @@ class Page(HTMLParser):
             around.end_line()
             if rows := table_lines(self.tables.pop()):
                 around.place(rows)
-        if tag in SPACED | LINED:
+        if tag in SPACED | LINED | LABELS:
             around.end_line(gap=tag in SPACED and not (tag in {"ul", "ol"} and self.lists))
 
     def rendered(self) -> str:

@@ -19,6 +19,10 @@ from fieldspark.llm.html_text import extract_text, visible_text
     ("<html><head><title>t</title><body><p>text", "text"),
     ("<head><meta charset=utf-8><style>p{}</style><template><p>no</p></template>\n<h1>A</h1><p>text", "A\n\ntext"),
     ("<head><title>t</title>bare <b>text</b>", "bare text"),
+    ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation></semantics></math> holds",
+     "So x=1 holds"),
+    ("<svg><title>no</title><defs/><style>t{}</style><defs><text>no</text></defs><text>Pump</text><path d=''/><text>Valve</text>"
+     "<text display=none>no</text></svg>after", "Pump\nValve\nafter"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
