@@ -13,7 +13,7 @@ Stages return the columns of `documents`; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldspark.llm import exact_dedup, mixing, ngram_join, packing, toxicity
@@ -38,11 +38,22 @@ def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return keep_rows(docs, kept, {"doc_id": F.col("doc_id"), "text_sha256": text})
 
 
+def row_key() -> Column:
+    """A number for each pair of id and text, in the order of the ids; without an id, hashes of the text alone.
+
+    Ids may be missing or repeated, and then they do not tell documents apart.
+    """
+    number = "decimal(19,0)"
+    high = F.coalesce(F.col("doc_id"), F.xxhash64(F.lit(1), F.col("text"))).cast(number)
+    low = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).cast(number)
+    return (high * F.lit(1 << 62).cast(number) + low).cast("decimal(38,0)")
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each group linked by near-equal sets of five-word shingles."""
-    groups = ngram_join.similar_groups(docs, words=5, similarity=80)
-    return keep_rows(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"),
-                     {"doc_id": F.col("doc_id")})
+    groups = ngram_join.similar_groups(docs.select(row_key().alias("key"), "text"), words=5, similarity=80, id_column="key")
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    return keep_rows(docs, kept, {"key": row_key()})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
