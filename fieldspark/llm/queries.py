@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldspark.llm import chat, exact_dedup, html_text, line_dedup, mixing, ngram_join, packing, passage_dedup, toxicity, vector_search
+from fieldspark.llm import chat, decontamination, exact_dedup, html_text, line_dedup, mixing, ngram_join, packing, passage_dedup, toxicity, vector_search
 
 TOXIC_FROM = 0.7
 
@@ -80,3 +80,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words repeat passages of benchmark items, and a digest of these items' ids."""
+    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
