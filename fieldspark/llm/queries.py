@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldspark.llm import chat, decontamination, exact_dedup, html_text, line_dedup, mixing, ngram_join, packing, passage_dedup, toxicity, vector_search
+from fieldspark.llm import chat, collocations, decontamination, exact_dedup, html_text, line_dedup, mixing, ngram_join, packing, passage_dedup, toxicity, vector_search
 
 TOXIC_FROM = 0.7
 
@@ -87,3 +87,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
