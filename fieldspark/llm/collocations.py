@@ -8,6 +8,7 @@ chunks only, times the chunk's frequency, and belong to the chunk that holds the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,8 @@ from fieldspark.session import cut, discard
 
 LONGEST = 3
 CHUNK_WORDS = 48  # mean length of a chunk
-BATCH_BYTES = 32 << 20  # chunks that a task counts at once
+PARSE_BYTES = 4 << 20  # texts that a task parses at once, at least one
+COUNT_BYTES = 16 << 20  # chunks that a task counts at once
 BUCKET_WORDS = 1 << 20  # words of the corpus for each group in which counts are added up
 
 SPACE, BREAK = 32, 10
@@ -52,9 +54,9 @@ class Words:
         inside = (data != SPACE) & (data != BREAK)
         before = np.concatenate([[False], inside[:-1]])
         starts, self.stops = np.flatnonzero(inside & ~before), np.flatnonzero(~inside & before)
-        breaks = np.cumsum(data == BREAK)
+        breaks = np.searchsorted(np.flatnonzero(data == BREAK), starts)
         self.text = np.searchsorted(offsets, starts, "right") - 1
-        self.ends = np.concatenate([breaks[starts[1:]] != breaks[starts[:-1]], [True]]) if len(starts) else np.zeros(0, bool)
+        self.ends = np.concatenate([breaks[1:] != breaks[:-1], [True]]) if len(starts) else np.zeros(0, bool)
         length = np.concatenate([[0], np.cumsum(self.stops - starts)])
         letters = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(length), pa.py_buffer(data[inside])])
         found = letters.dictionary_encode()
@@ -105,8 +107,12 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The chunks of `lang, text`."""
     for batch in batches:
-        of, chunks = _chunks(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(of)), pa.array(chunks, pa.binary())], ["lang", "chunk"])
+        size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // PARSE_BYTES
+        firsts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(batch)]
+        for first, stop in pairwise(firsts):
+            part = batch.slice(first, stop - first)
+            of, chunks = _chunks(part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(of)), pa.array(chunks, pa.binary())], ["lang", "chunk"])
     release_memory()
 
 
@@ -164,7 +170,7 @@ def _counter(buckets: int):
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size > BATCH_BYTES:
+            if size > COUNT_BYTES:
                 yield from counted(held)
                 held, size = [], 0
         if size:
