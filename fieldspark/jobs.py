@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from fieldspark import catalog as C
 from fieldspark.plans import analyses as A
+from fieldspark.plans import deliveries as D
+from fieldspark.plans import enrichment as N
 from fieldspark.plans import history as H
 from fieldspark.plans import ingest as I
 from fieldspark.plans import loading as L
 from fieldspark.plans import measures as R
-from fieldspark.plans import enrichment as N
 from fieldspark.plans import monitoring as O
 from fieldspark.plans import profiling as P
 from fieldspark.plans import quality as Q
@@ -54,6 +55,13 @@ def ingest_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.batch_summary(_w(spark, source_dir).load_audit)
 
 
+def retry_quarantined_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every extract, then retry the records that came before their parent; one row per retried record."""
+    w, store = _w(spark, source_dir), D.new_store(prepare(spark))
+    D.load_new_files(spark, {name: w.extract(name) for name in C.BY_NAME}, store)
+    return D.retry_orphans(spark, store)
+
+
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return _w(spark, source_dir).validation.issues()
 

@@ -51,7 +51,7 @@ def stored_versions(accepted: DataFrame, name: str) -> DataFrame:
 def quarantine(result: ValidationResult) -> DataFrame:
     """One row per issue of each rejected record, with the record as received (sorted-key JSON)."""
     parts = []
-    for name in C.DATASET_NAMES:
+    for name in result.rows:
         rec = result.rows[name].select(
             C.SOURCE_FILE, C.SOURCE_ROW, X.record_json(name).alias("record_json"),
             F.nullif(X.business_identifier(name), F.lit("")).alias(BUSINESS_IDENTIFIER),

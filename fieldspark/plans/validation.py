@@ -35,6 +35,7 @@ from fieldspark.functions import columns as fc
 from fieldspark.session import cut
 from fieldspark.sources import extracts as X
 
+STORED = "0001-01-01"  # the batch date of rows stored before: earlier than any extract
 ISSUE_TYPE = "array<struct<field:string,code:string>>"
 
 MISSING_REQUIRED_FIELD = "MISSING_REQUIRED_FIELD"
@@ -83,10 +84,7 @@ TIME_ORDER: dict[str, tuple[tuple[str, str, str], ...]] = {
         ("raised_at", "acknowledged_at", "acknowledged_at"),
         ("raised_at", "cleared_at", "cleared_at"),
     ),
-    "service_contracts": (
-        ("start_date", "end_date", "end_date"),
-        ("created_at", "updated_at", "updated_at"),
-    ),
+    "service_contracts": (("created_at", "updated_at", "updated_at"),),
 }
 
 # Numeric bounds: (field, code, predicate that fails).
@@ -158,6 +156,8 @@ def prepare_rows(raw: DataFrame, name: str) -> DataFrame:
             "installation_date", INVALID_TIMESTAMP_ORDER,
             F.col(_typed("installation_date")) > F.to_date(F.col(_typed("created_at"))),
         ))
+    if name == "service_contracts":
+        items.append(_issue("end_date", INVALID_TIMESTAMP_ORDER, F.col(_typed("end_date")) <= F.col(_typed("start_date"))))
     if name == "customer_cases":
         status = F.col("case_status")
         items.append(_issue("resolved_at", MISSING_REQUIRED_FIELD,
@@ -303,6 +303,9 @@ def _dynamic_issues(name: str, df: DataFrame) -> Column:
                             parent("site_id", "found") & (parent("site_id", "customer_id") != fc.text("customer_id"))))
         items.append(_issue("asset_id", INCONSISTENT_RELATIONSHIP,
                             parent("asset_id", "found") & (parent("asset_id", "site_id") != fc.text("site_id"))))
+    elif name == "service_contracts":
+        items.append(_issue("customer_id", INCONSISTENT_RELATIONSHIP,
+                            parent("site_id", "found") & (parent("site_id", "customer_id") != fc.text("customer_id"))))
     elif name == "case_status_history":
         items.append(_issue("changed_at", INVALID_TIMESTAMP_ORDER,
                             F.col(_typed("changed_at")) < parent("case_id", _typed("created_at"))))
@@ -426,11 +429,12 @@ def _first_event_fold(events: Column) -> Column:
     return F.aggregate(events, init, step)["out"]
 
 
-def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame], first_events: DataFrame | None) -> DataFrame:
     """Rejected status events: their own and parent issues plus the first-event rule.
 
     The rule peels a case's events one per round, so instead of looping rounds
     on the driver each case's events are folded once, in the JVM, grouped by case.
+    A case's first stored event counts as an accepted event of a batch before all others.
     """
     name = "case_status_history"
     other = _validate_table(rows, name, parents)
@@ -441,6 +445,11 @@ def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataF
         fc.text("changed_at").alias("changed_text"), "other_round",
         ((fc.text("previous_status") != "") | (fc.text("new_status") != "OPEN")).alias("bad_first"),
     )
+    if first_events is not None:
+        cases = scan_in.select("case_id").distinct()
+        scan_in = scan_in.unionByName(first_events.join(cases, "case_id", "left_semi").select(
+            "case_id", F.col("changed_at").alias("changed_text"), F.lit(STORED).cast("date").alias(X.BATCH_DATE),
+            F.lit(False).alias("bad_first")), allowMissingColumns=True)
     events = F.array_sort(F.collect_list(F.struct(
         X.BATCH_DATE, "changed_text", C.SOURCE_FILE, C.SOURCE_ROW, "other_round", "bad_first")))
     scanned = scan_in.groupBy("case_id").agg(_first_event_fold(events).alias("_r")).select(
@@ -460,27 +469,50 @@ def _history_rejections(rows: DataFrame, parents: dict[str, DataFrame]) -> DataF
     )
 
 
-def validate(spark: SparkSession, raw: dict[str, DataFrame]) -> ValidationResult:
-    """Validate all batches of all twelve datasets with the rejection cascade.
+def known_parents(latest: DataFrame, name: str) -> DataFrame:
+    """Stored rows of a dataset, one per key, in the form in which `validate` takes them as parents."""
+    ds = C.dataset(name)
+    typed = {_typed(a): fc.checked_value(a, ds.field(a).type) for a in PARENT_ATTRIBUTES[name] if ds.field(a).type != C.STRING}
+    return latest.withColumns({X.BATCH_DATE: F.lit(STORED).cast("date"), "_rround": F.lit(None).cast("bigint"), **typed})
+
+
+def validate(spark: SparkSession, raw: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None,
+             first_events: DataFrame | None = None) -> ValidationResult:
+    """Validate all batches of the given datasets with the rejection cascade.
 
     Datasets are taken parents first (the catalogue order), so each one sees
     its parents' final outcome and the rounds in which their rows were removed.
+    `stored` holds parents accepted before (`known_parents`), which every batch
+    sees whatever its date, and `first_events` the earliest stored `changed_at`
+    of each `case_id`.
     """
-    rows = {name: cut(prepare_rows(raw[name], name)) for name in C.DATASET_NAMES}
-    rounded: dict[str, DataFrame] = {}
+    stored = stored or {}
+    names = [name for name in C.BY_NAME if name in raw]
+    references = {f.references for name in names for f in C.dataset(name).foreign_keys}
+    rows = {name: cut(prepare_rows(raw[name], name)) for name in names}
+    known = {name: stored[name] for name in references if name in stored}
     rejected: list[DataFrame] = []
-    for name in C.DATASET_NAMES:
-        parents = {f.references: rounded[f.references] for f in C.dataset(name).foreign_keys}
+    for name in names:
+        parents = {f.references: known[f.references] for f in C.dataset(name).foreign_keys}
         if name == "case_status_history":
-            rej = cut(_history_rejections(rows[name], parents))
+            rej = cut(_history_rejections(rows[name], parents, first_events))
         else:
             rej = cut(_validate_table(rows[name], name, parents))
         rejected.append(rej)
-        if any(name in {f.references for f in C.dataset(d).foreign_keys} for d in C.DATASET_NAMES):
-            rounded[name] = cut(_with_rounds(rows[name], rej))
+        if name in references:
+            new = cut(_with_rounds(rows[name], rej))
+            known[name] = new.unionByName(known[name], allowMissingColumns=True) if name in known else new
     return ValidationResult(rows, cut(reduce(DataFrame.unionByName, rejected)))
 
 
+def accepted_children(result: ValidationResult, raw: DataFrame, name: str) -> DataFrame:
+    """Rows of a further dataset that pass its rules against the parents that `result` accepted."""
+    rows = cut(prepare_rows(raw, name))
+    parents = {f.references: _with_rounds(result.rows[f.references], result.rejected.where(F.col("dataset") == f.references))
+               for f in C.dataset(name).foreign_keys}
+    return rows.join(_validate_table(rows, name, parents), list(C.LINEAGE), "left_anti")
+
+
 def read_and_validate(spark: SparkSession, source_dir: str) -> ValidationResult:
     raw = {name: X.read_extract(spark, source_dir, name) for name in C.DATASET_NAMES}
     return validate(spark, raw)

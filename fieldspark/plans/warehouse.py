@@ -21,7 +21,7 @@ from fieldspark.plans import marts as M
 from fieldspark.plans import metrics as K
 from fieldspark.plans import star as S
 from fieldspark.plans.staging import stage
-from fieldspark.plans.validation import ValidationResult, prepare_rows, validate
+from fieldspark.plans.validation import ValidationResult, accepted_children, validate
 from fieldspark.session import cut, prepare
 from fieldspark.sources import extracts as X
 
@@ -99,14 +99,9 @@ class ServiceWarehouse:
 
     @cached_property
     def contracts(self) -> DataFrame:
-        """Latest accepted version of each service contract. Its customer and site must have been
-        accepted in the same batch or an earlier one."""
+        """Latest accepted version of each service contract."""
         name = C.CONTRACTS.name
-        rows = self.prepared_rows(name).where(F.size("_static") == 0)
-        for parent in C.CONTRACTS.foreign_keys:
-            known = self.stored(parent.references).groupBy(parent.name).agg(F.min(X.BATCH_DATE).alias("_since"))
-            rows = rows.join(known, parent.name).where(F.col("_since") <= F.col(X.BATCH_DATE)).drop("_since")
-        return cut(stage(rows, name))
+        return cut(stage(accepted_children(self.validation, self.extract(name), name), name))
 
     # -- dimensions ----------------------------------------------------------
     @cached_property
@@ -227,6 +222,3 @@ class ServiceWarehouse:
     @cached_property
     def kpi_populations(self) -> DataFrame:
         return M.kpi_populations(self.first_time_fix, self.repeat_failure, self.asset_downtime)
-
-    def prepared_rows(self, name: str) -> DataFrame:
-        return prepare_rows(self.extract(name), name)
