@@ -26,7 +26,7 @@ from fieldspark.session import cut, discard
 
 FREQUENT = 500_000  # n-grams in the table that every task holds: 6 MB
 COUNTED = 4_000_000  # n-grams that a task counts at once
-SKETCH_WORDS = 4
+SKETCH_WORDS = 32  # 2,048 bits tell sets of a few thousand n-grams apart
 LARGE_SKETCH = 4096  # bits
 BROADCAST_IDS = 1_000_000  # 8 MB
 
@@ -133,10 +133,20 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """`gram, gid, n`: the prefix elements that several groups have."""
+    """`gram, gid, n, weight`: the prefix elements that several groups have.
+
+    Copies share many elements, and elements of exactly the same groups would bring the same pairs again and again. One
+    of them stands for all; `weight` is their number.
+    """
     gram = Window.partitionBy("gram")
-    return (groups.select(F.explode("prefix").alias("gram"), "gid", "n").withColumn("met", F.count("*").over(gram))
-            .filter("met > 1").drop("met"))
+    shared = cut(groups.select(F.explode("prefix").alias("gram"), "gid", "n").withColumn("met", F.count("*").over(gram))
+                 .filter("met > 1").drop("met"))
+    of_gram = shared.groupBy("gram").agg(F.count("*").alias("met"), F.bit_xor(F.xxhash64("gid")).alias("g1"),
+                                         F.bit_xor(F.xxhash64(F.lit(1), "gid")).alias("g2"))
+    chosen = of_gram.groupBy("met", "g1", "g2").agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
+    postings = cut(shared.join(chosen.select("gram", "weight"), "gram"))
+    discard(shared)
+    return postings
 
 
 def _fits(a: str, b: str, similarity: int) -> Column:
@@ -161,7 +171,7 @@ def _central_pairs(members: DataFrame, postings: DataFrame, similarity: int) ->
     An original shares more of its prefix than its edited copies do, so most copies are linked by
     these pairs, whose number follows that of the postings.
     """
-    shared = postings.groupBy("gid").agg(F.count("*").alias("shared"))
+    shared = postings.groupBy("gid").agg(F.sum("weight").alias("shared"))
     central = (postings.join(shared, "gid").groupBy("gram")
                .agg(F.max(F.struct("shared", "gid", "n")).alias("top")).select("gram", "top.gid", "top.n"))
     a, b = central.alias("a"), postings.alias("b")
@@ -178,7 +188,7 @@ def _other_pairs(members: DataFrame, postings: DataFrame, similarity: int) -> Da
     Groups of one member are compared by their sketches before they are expanded."""
     spread = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.first("n").alias("n"),
                                         (F.count("*") == 1).alias("single"), *[F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH_WORDS)])
-    known = postings.drop("n").join(spread, "gid")
+    known = postings.drop("n", "weight").join(spread, "gid")
     open_grams = known.groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low <> high").select("gram")
     known = known.join(open_grams, "gram", "left_semi")
     a, b = known.alias("a"), known.alias("b")
@@ -271,7 +281,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: int = 80, id_col
     keyed = distinct.withColumn("key", F.xxhash64("prefix"))
     groups = keyed.groupBy("n", "key").agg(F.min("id").alias("gid"), F.first("prefix").alias("prefix"))
     members = cut(keyed.drop("prefix", "h1", "h2").join(groups.drop("prefix"), ["n", "key"]).drop("key"))
-    postings = cut(_postings(groups))
+    postings = _postings(groups)
 
     # Only components are wanted, so pairs that the central documents already connect need no check.
     central = cut(_central_pairs(members, postings, similarity))
