@@ -8,7 +8,10 @@ placed in the box around it: list items with their mark and indent, cells in ali
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,8 +43,35 @@ IMPLIED = [
     ({"tr", "tbody", "thead", "tfoot"}, {"td", "th", "tr"}, {"table"}),
 ]
 BOXED = {"li", "td", "th", "blockquote", "dd"}
-WIDEST = 60  # columns are aligned up to this width
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+WIDEST = 60  # a column is no wider than this; a longer cell pushes what follows it to the right
+FARTHEST = 1000  # columns are aligned up to this place in a line
+# Elements open at once, as in browsers: one that goes deeper ends the element it stands in.
+DEEPEST = 512
+INDENTED = 30  # boxes within boxes; what goes deeper has lines of its own but no further indent
+NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
+UNFINISHED = re.compile(r"<[/!?a-zA-Z]")
+
+
+def whole_number(value: str | None, otherwise: int) -> int:
+    return int(value) if re.fullmatch(r"\s*-?[0-9]{1,9}\s*", value or "") else otherwise
+
+
+class Cell(NamedTuple):
+    """A table cell's lines and how many columns and rows it takes."""
+
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
+class Element(NamedTuple):
+    """An open element: whether it has a place in the layout, whether its own text is seen, and whether it has a box."""
+
+    tag: str
+    displayed: bool
+    visible: bool
+    boxed: bool
 
 
 class Box:
@@ -52,6 +82,7 @@ class Box:
         self.line: list[str] = []
         self.open_space = True  # the line is empty or ends with a space
         self.gap = False
+        self.span = (1, 1)  # columns and rows, if it is a table cell
 
     def write(self, text: str, keep_space: bool) -> None:
         if keep_space:
@@ -96,96 +127,98 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.boxes = [Box()]
-        self.open: list[tuple[str, bool]] = []  # name and whether it is shown
-        self.count: dict[str, int] = {}
+        self.open: list[Element] = []
+        self.places: dict[str, list[int]] = {}  # where elements of a name stand in `open`
         self.lists: list[int | None] = []  # next number of each open list; None for bullets
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[Cell]]] = []
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
-    @property
-    def shown(self) -> bool:
-        return not self.open or self.open[-1][1]
-
     def _end_head(self) -> None:
-        if self.open and self.open[-1][0] == "head":
-            self._close(*self.open.pop())
+        if self.open and self.open[-1].tag == "head":
+            self._close(self.open.pop())
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if self.shown:
-            self.boxes[-1].write(data, bool(self.count.get("pre") or self.count.get("textarea")))
+        if not self.open or self.open[-1].displayed and self.open[-1].visible:
+            self.boxes[-1].write(data, bool(self.places.get("pre") or self.places.get("textarea")))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self._end_head()
         for starts, ends, between in IMPLIED:
-            if tag in starts and any(self.count.get(e) for e in ends):
+            if tag in starts and any(self.places.get(e) for e in ends):
                 self._end(ends, between)
         given = dict(attrs)
         style = given.get("style") or ""
-        if self.count.get("svg"):  # there, attributes can say the same
+        if self.places.get("svg"):  # there, attributes can say the same
             style += f";display:{given.get('display') or ''};visibility:{given.get('visibility') or ''}"
-        shown = self.shown and tag not in UNSEEN and "hidden" not in given and not HIDDEN.search(style)
-        box = self.boxes[-1]
-        if shown and tag == "br":
-            box.end_line(always=True)
-        elif shown and tag in SPACED | LINED | LABELS:
-            box.end_line(gap=tag in SPACED and not (tag in {"ul", "ol"} and self.lists))
+        around = self.open[-1] if self.open else Element("", True, True, False)
+        displayed = around.displayed and tag not in UNSEEN and "hidden" not in given and not NOT_DISPLAYED.search(style)
+        said = VISIBILITY.findall(style)
+        visible = said[-1].lower() == "visible" if said else around.visible
+        if displayed and tag == "br" and visible:
+            self.boxes[-1].end_line(always=True)
+        elif displayed and tag in SPACED | LINED | LABELS:
+            self.boxes[-1].end_line(gap=tag in SPACED and not (tag in {"ul", "ol"} and self.lists))
         if tag in VOID:
             return
-        self.open.append((tag, shown))
-        self.count[tag] = self.count.get(tag, 0) + 1
-        if not shown:
+        if len(self.open) >= DEEPEST:
+            self._close(self.open.pop())
+        boxed = displayed and tag in BOXED and len(self.boxes) <= INDENTED
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(Element(tag, displayed, visible, boxed))
+        if not displayed:
             return
         if tag in {"ul", "ol", "menu"}:
-            start = given.get("start") or "1"
-            self.lists.append((int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1) if tag == "ol" else None)
+            self.lists.append(whole_number(given.get("start"), 1) if tag == "ol" else None)
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
-        if tag in BOXED:
+        if boxed:
             self.boxes.append(Box())
+            if tag in {"td", "th"}:
+                columns, rows = (whole_number(given.get(name), 1) for name in ("colspan", "rowspan"))
+                self.boxes[-1].span = (min(max(columns, 1), 1000), 65534 if rows == 0 else max(rows, 1))
+        elif tag in BOXED:
+            self.boxes[-1].end_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and (self.count.get("svg") or self.count.get("math")):  # elsewhere the slash means nothing
+        if tag not in VOID and (self.places.get("svg") or self.places.get("math")):  # elsewhere the slash means nothing
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.count.get(tag):
+        if self.places.get(tag):
             self._end({tag}, {"table"} - {tag} if tag not in {"html", "body"} else set())
 
     def _end(self, names: set[str], between: set[str]) -> None:
         """End the innermost element of these names and what is open in it; with several names, all of them."""
-        at = len(self.open) - 1
-        found = None
-        while at >= 0 and self.open[at][0] not in between:
-            if self.open[at][0] in names:
-                found = at
-                if len(names) == 1:
-                    break
-            at -= 1
-        while found is not None and len(self.open) > found:
-            self._close(*self.open.pop())
-
-    def _close(self, tag: str, shown: bool) -> None:
-        self.count[tag] -= 1
-        if not shown:
+        limit = max((self.places[name][-1] for name in between if self.places.get(name)), default=-1)
+        found = [at for name in names for at in self.places.get(name, ()) if at > limit]
+        while found and len(self.open) > (found[-1] if len(names) == 1 else min(found)):
+            self._close(self.open.pop())
+
+    def _close(self, element: Element) -> None:
+        tag = element.tag
+        self.places[tag].pop()
+        if not element.displayed:
             return
-        lines: list[str] = []
-        if tag in BOXED:
+        lines, span = [], (1, 1)
+        if element.boxed:
             box = self.boxes.pop()
             box.end_line()
-            lines = box.lines
+            lines, span = box.lines, box.span
         around = self.boxes[-1]
-        if tag in {"td", "th"} and self.tables:
+        if tag in BOXED and not element.boxed:
+            around.end_line()
+        elif tag in {"td", "th"} and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(lines)
+            self.tables[-1][-1].append(Cell(lines, *span))
         elif tag in BOXED:
             mark = ""
             if tag == "li":
@@ -207,26 +240,64 @@ class Page(HTMLParser):
             around.end_line(gap=tag in SPACED and not (tag in {"ul", "ol"} and self.lists))
 
     def rendered(self) -> str:
+        if UNFINISHED.match(self.rawdata):  # a tag or comment that the page's end cuts off is not shown
+            self.rawdata = ""
         self.close()
         while self.open:
-            self._close(*self.open.pop())
+            self._close(self.open.pop())
         self.boxes[0].end_line()
         return "\n".join(self.boxes[0].lines).strip("\n")
 
 
-def table_lines(rows: list[list[list[str]]]) -> list[str]:
-    """The rows' cells side by side, each column as wide as its widest line up to `WIDEST`."""
-    widths: list[int] = []
-    for row in rows:
-        for at, cell in enumerate(row):
-            if at == len(widths):
-                widths.append(0)
-            widths[at] = max(widths[at], min(WIDEST, max(map(len, cell), default=0)))
+def cell_columns(rows: list[list[Cell]]) -> list[list[int]]:
+    """The column in which each cell starts: the next one that no cell before it or above it takes."""
+    from_above: list[tuple[int, int, int]] = []  # first column, column after the last, row after the last
+    starts = []
+    for number, row in enumerate(rows):
+        taken = sorted(span for span in from_above if span[2] > number)
+        from_above, column, at, own = taken.copy(), 0, 0, []
+        for cell in row:
+            while at < len(taken) and taken[at][0] <= column:
+                column = max(column, taken[at][1])
+                at += 1
+            own.append(column)
+            if cell.rows > 1 and column < FARTHEST:
+                from_above.append((column, column + cell.columns, number + cell.rows))
+            column += cell.columns
+        starts.append(own)
+    return starts
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The rows' cells side by side, each column as wide as its widest line up to `WIDEST`.
+
+    A cell over several columns widens the last of them if it needs more room than they have.
+    """
+    starts = cell_columns(rows)
+    used = sorted({column for own in starts for column in own})
+    widths = [0] * len(used)
+    wide = []
+    for row, own in zip(rows, starts):
+        for cell, column in zip(row, own):
+            first, end = bisect_left(used, column), bisect_left(used, column + cell.columns)
+            needed = min(WIDEST, max(map(len, cell.lines), default=0))
+            if end - first > 1:
+                wide.append((first, end, needed))
+            else:
+                widths[first] = max(widths[first], needed)
+    for first, end, needed in wide:
+        widths[end - 1] += max(0, needed - sum(widths[first:end]) - 2 * (end - first - 1))
+    places = dict(zip(used, accumulate((width + 2 for width in widths), initial=0)))
     lines = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(cell[n] if n < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
+    for row, own in zip(rows, starts):
+        for n in range(max((len(cell.lines) for cell in row), default=0)):
+            line, length = [], 0
+            for cell, column in zip(row, own):
+                if n < len(cell.lines) and cell.lines[n]:
+                    gap = max(min(places[column], FARTHEST) - length, 2 if length else 0)
+                    line += [" " * gap, cell.lines[n]]
+                    length += gap + len(cell.lines[n])
+            lines.append("".join(line).rstrip())
     return lines
 
 
@@ -238,7 +309,10 @@ def visible_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """Add the visible text of each page. Null and empty pages give an empty text."""
+    """Add the visible text of each page as `text_column`, in place of a column of that name.
+
+    Null and empty pages give an empty text. Repeated rows are rendered each.
+    """
     @F.pandas_udf("string")
     def texts(html: pd.Series) -> pd.Series:
         return html.map(visible_text)
