@@ -4,9 +4,11 @@ from fieldspark.llm.chat import rotate_perspectives
 TURNS = "conv_id long, turn long, role string, text string, speaker string"
 
 
-def views(spark, rows, **given):
+def views(spark, rows):
     turns = spark.createDataFrame([(*r, "clash") for r in rows], TURNS)
-    return {(r.conv_id, r.speaker, r.part): r for r in rotate_perspectives(turns, **given).collect()}
+    found = rotate_perspectives(turns).collect()
+    assert len({(r.conv_id, r.speaker) for r in found}) == len(found)
+    return {(r.conv_id, r.speaker): r for r in found}
 
 
 def learnt(view):
@@ -15,24 +17,27 @@ def learnt(view):
 
 def test_each_participant_is_the_assistant_once(spark):
     found = views(spark, [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Ho"), (1, 3, "ann", "Bye")])
-    assert set(found) == {(1, "ann", 0), (1, "bob", 0)}
-    ann = found[1, "ann", 0]
+    assert set(found) == {(1, "ann"), (1, "bob")}
+    ann = found[1, "ann"]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
                         "<|im_start|>user name=bob\nHo<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n")
     assert learnt(ann) == ["Hi<|im_end|>", "Bye<|im_end|>"]
-    assert learnt(found[1, "bob", 0]) == ["Ho<|im_end|>"]
+    assert learnt(found[1, "bob"]) == ["Ho<|im_end|>"]
 
 
 def test_odd_turns(spark):
     rows = [(1, None, None, None), (1, 0, "ann", "é💡"), (1, 0, "ann", "é💡"), (1, 0, "bob", ""), (2, 0, "system", "alone"), (None, 5, "ann", "x")]
     found = views(spark, rows)
-    assert set(found) == {(1, "unknown", 0), (1, "ann", 0), (1, "bob", 0), (None, "ann", 0)}
-    assert found[1, "ann", 0].n_turns == 3
+    assert set(found) == {(1, "unknown"), (1, "ann"), (1, "bob"), (None, "ann")}
+    assert found[1, "ann"].n_turns == 3
     assert views(spark, []) == {}
 
 
-def test_long_dialogues_go_on_in_parts(spark):
-    rows = [(1, n, "ann" if n % 2 else "bob", str(n)) for n in range(10)]
-    found = views(spark, rows, part_turns=4)
-    assert [found[1, "ann", part].n_turns for part in range(3)] == [4, 4, 2]
-    assert learnt(found[1, "ann", 2]) == ["9<|im_end|>"]
+def test_long_dialogues_stay_whole(spark):
+    rows = [(1, -1, "system", "Be kind.")] + [(1, n, "ann" if n % 2 else "bob", str(n)) for n in range(3000)]
+    found = views(spark, rows)
+    for speaker, first in (("bob", 0), ("ann", 1)):
+        view = found[1, speaker]
+        assert view.n_turns == 3001
+        assert view.text.startswith("<|im_start|>system")
+        assert learnt(view) == [f"{n}<|im_end|>" for n in range(first, 3000, 2)]
