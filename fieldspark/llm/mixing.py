@@ -74,18 +74,19 @@ def source_weights(totals: DataFrame, budget: float = 1.0, max_repeats: float |
 
 
 def mix(docs: DataFrame, budget: float = 1.0, max_repeats: float | None = None, entropy: float | None = None,
-        block_tokens: int = 2_000_000, seed: int = 0, source_column: str = "source", text_column: str = "text",
-        id_column: str = "doc_id") -> DataFrame:
+        block_tokens: int = 2_000_000, seed: int = 0, source_column: str = "source", text_column: str = "text") -> DataFrame:
     """Documents of a mixture: `row` (the document), `source_weight`, `pass` (from 0) and `place`.
 
     A document appears once for each pass it takes part in; ordering by `pass` and `place` shuffles
     the mixture, each pass in another order. A null source is a source of its own. Documents without
     words have no tokens to weigh: they appear once. Each block meets its budget to within half a
-    document.
+    document. The order and the blocks are drawn from whole rows, so missing or repeated ids do no
+    harm and the mixture is the same however the rows are partitioned.
     """
     tokens = word_count(F.col(text_column))
+    hashed = [F.to_json(f.name) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in docs.schema]
     rows = docs.select(F.struct("*").alias("row"), F.col(source_column).alias("source"), tokens.alias("tokens"),
-                       F.xxhash64(F.lit(seed), F.col(id_column)).alias("draw"))
+                       F.xxhash64(F.lit(seed), *hashed).alias("draw"))
     totals = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(tokens).alias("tokens"))
     weights = source_weights(totals, budget, max_repeats, entropy).select(
         F.col("source").alias("of"), F.ceil(F.col("tokens") / block_tokens).alias("blocks"), "weight", "repeats")
