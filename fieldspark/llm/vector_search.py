@@ -161,14 +161,11 @@ def fit_router(vectors: np.ndarray, parts: int, recall: float, links: int = 10,
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Ids and vectors that have a cosine: no null, NaN or infinite component, and one that is not zero.
-    If lengths differ, the most frequent one counts."""
+    """Ids and vectors that have a cosine: no null, NaN or infinite component, and one that is not zero."""
     value = F.col("vector")
     good = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
-    rows = table.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")).filter(
+    return table.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")).filter(
         F.col("id").isNotNull() & value.isNotNull()).filter(good)
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows if sizes is None else rows.filter(F.size("vector") == sizes["size"])
 
 
 def _matrix(column) -> np.ndarray:
@@ -179,13 +176,17 @@ def nearest(queries: DataFrame, table: DataFrame, k: int = 5, id_column: str = "
             parts: int = 32, recall: float = 0.95, sample_rows: int = 10_000) -> DataFrame:
     """`query_id, rank, vec_id, score`: the `k` nearest rows of `table` found for each query, itself left out.
 
-    Nearest first, ties to the smaller id. Rows without a usable vector take no part. The parts are
+    Nearest first, ties to the smaller id. Rows without a usable vector take no part; if lengths differ,
+    only vectors of the most frequent length in `table` do. The parts are
     learnt from at most `sample_rows` vectors, drawn by hash, and enough of them are visited to find
     about the share `recall` of the true neighbours; every row is stored. Of equal vectors,
     no more than the k + 1 smallest ids can be among the nearest, so only these are stored, and equal
     queries are searched once. Rows that repeat an id count once.
     """
-    usable = _usable(table, id_column, vector_column).dropDuplicates(["id"])
+    usable = _usable(table, id_column, vector_column)
+    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    of_size = F.size("vector") == (sizes["size"] if sizes else 0)
+    usable = usable.filter(of_size).dropDuplicates(["id"])
     nth = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     stored = cut(usable.withColumn("nth", nth).filter(F.col("nth") <= k + 1))
     sample = stored.filter("nth = 1").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()
@@ -195,7 +196,7 @@ def nearest(queries: DataFrame, table: DataFrame, k: int = 5, id_column: str = "
     router = fit_router(_matrix(sample["vector"]), parts, recall)
     shared = queries.sparkSession.sparkContext.broadcast((router.hidden, router.out, router.mass))
 
-    asked = _usable(queries, id_column, vector_column).dropDuplicates(["id"])
+    asked = _usable(queries, id_column, vector_column).filter(of_size).dropDuplicates(["id"])
     same = asked.groupBy("vector").agg(F.min("id").alias("id"))
     kind = table.schema[id_column].dataType.simpleString()
 

@@ -43,3 +43,10 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame([(*r, 0.0) for r in rows], ROWS)
     assert found(nearest(table, table)) == {1: [7, 8, 9], 7: [1, 8, 9], 8: [1, 7, 9], 9: [8, 1, 7]}
     assert nearest(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_the_table_decides_on_the_length_of_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (20, [1.0]), (40, [2.0])]
+    table = spark.createDataFrame([(*r, 0.0) for r in rows], ROWS)
+    assert found(nearest(table.filter("vec_id in (1, 20, 40)"), table)) == {1: [2, 3]}
+    assert nearest(table.filter("vec_id >= 20"), table).collect() == []
