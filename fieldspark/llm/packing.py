@@ -10,6 +10,7 @@ and the input of every node stays bounded.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 import zlib
@@ -31,6 +32,18 @@ END_OF_DOCUMENT = 1
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
+# How a tokenizer file splits texts if its ids can be looked up word by word.
+WORD_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+WORD_UNITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def splits_into_words(tokenizer_json: str) -> bool:
+    """Whether the tokenizer lower-cases, drops white space and never joins across it, as `WordIds` needs."""
+    file = json.loads(tokenizer_json)
+    steps = (file["normalizer"] or {}).get("normalizers", []) + (file["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return [s["type"] for s in steps] == WORD_STEPS and steps[3]["pattern"] == {"Regex": WORD_UNITS}
+
+
 class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of the words between blanks.
 
@@ -85,6 +98,23 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         return self.rare[word]
 
+    def of_texts(self, texts: list[str | None]) -> Iterator[bytes]:
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(set().union(*split))
+        return (b"".join(map(self.__getitem__, words)) for words in split)
+
+
+class TextIds:
+    """Token ids of whole texts, for tokenizers of any kind."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def of_texts(self, texts: list[str | None]) -> Iterator[bytes]:
+        return (np.array(self.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts)
+
 
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer's file as text; by default the word tokenizer in the folder TOKENIZER_DIR."""
@@ -103,15 +133,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
 
     def convert():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        ids = WordIds(shared.value)
+        ids = (WordIds if splits_into_words(shared.value) else TextIds)(shared.value)
 
         def pieces(batch: pa.RecordBatch) -> dict:
             rows, piece, start, length, crc = [], [], [], [], []
             for first in range(0, batch.num_rows, 100):
-                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).slice(first, 100).to_pylist()]
-                ids.learn(set().union(*texts))
-                for row, words in enumerate(texts, first):
-                    data = b"".join(map(ids.__getitem__, words)) + end
+                for row, data in enumerate(ids.of_texts(batch.column(1).slice(first, 100).to_pylist()), first):
+                    data += end
                     for n, at in enumerate(range(0, len(data), 4 * capacity)):
                         part = data[at : at + 4 * capacity]
                         rows.append(row)

@@ -1,7 +1,9 @@
+import os
 import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from fieldspark.llm.packing import WordIds, best_fit, pack_documents, tokenizer_json
@@ -25,12 +27,14 @@ def test_best_fit_fills_the_tightest_bin():
     assert sorted(zip(bins.tolist(), offsets.tolist())) == [(0, 0), (0, 6), (1, 0), (1, 5), (1, 8)]
 
 
-def test_every_document_is_packed_without_gaps(documents):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_document_is_packed_without_gaps(documents, name):
+    file = tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], name))
     rng = random.Random(3)
     rows = ODD + [(100 + n, " ".join(rng.choices(["alpha", "beta", "gamma,"], k=rng.randint(0, 90)))) for n in range(200)]
-    packed = pack_documents(documents(rows).repartition(5), tokenizer_json(), capacity=64).collect()
+    packed = pack_documents(documents(rows).repartition(5), file, capacity=64).collect()
 
-    tokenizer = Tokenizer.from_str(tokenizer_json())
+    tokenizer = Tokenizer.from_str(file)
     wanted = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
