@@ -247,16 +247,24 @@ def _lookup(requests: DataFrame, copies: DataFrame) -> DataFrame:
     Visible are copies accepted in earlier batches and copies of the same batch
     not yet removed before that round. Requests are distinct (key, batch, round)
     triples, so a hot key costs one probe per batch and round, not one per row.
+    Copies are first reduced to one per key, batch and round of removal. Both
+    then stand in one timeline per key, and each request takes the last copy
+    before it, so no request meets all versions of its parent.
     """
-    visible = (
-        ((F.col("_pb") < F.col("_cb")) & F.col("_rround").isNull())
-        | ((F.col("_pb") == F.col("_cb")) & (F.col("_rround").isNull() | (F.col("_rround") >= F.col("_k_round"))))
-    )
+    kept = copies.groupBy("_k", F.col("_pb").alias("_cb"), "_rround").agg(
+        F.max_by("_attrs", "_order").alias("_attrs"), F.max("_order").alias("_order"))
+    both = requests.withColumn("_asks", F.lit(True)).unionByName(
+        kept.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
+    removed = F.coalesce("_k_round", "_rround", F.lit((1 << 63) - 1))  # accepted copies are never removed
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy("_k", "_cb").orderBy(removed.desc(), "_asks").rowsBetween(*so_far)
+    earlier = Window.partitionBy("_k").orderBy("_cb", F.desc("_asks")).rowsBetween(*so_far)
+    accepted = F.when(F.col("_rround").isNull(), F.col("_order"))
     return (
-        requests.join(copies, "_k")
-        .where(visible)
-        .groupBy("_k", "_cb", "_k_round")
-        .agg(F.max_by("_attrs", "_order").alias("_parent"))
+        both.withColumn("_same", F.max_by("_attrs", "_order").over(same))
+        .withColumn("_earlier", F.max_by("_attrs", accepted).over(earlier))
+        .where("_asks")
+        .select("_k", "_cb", "_k_round", F.coalesce("_same", "_earlier").alias("_parent"))
     )
 
 

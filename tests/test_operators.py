@@ -6,8 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from fieldspark.operators.events import next_candidate_after
-from fieldspark.operators.intervals import merge_intervals
+from fieldspark.operators.intervals import best_cover, merge_intervals
 from fieldspark.operators.latest import latest_per_key
+from fieldspark.plans.analyses import assign_sla_deadlines
 
 
 def _brute_islands(rows):
@@ -41,9 +42,42 @@ def test_merge_intervals_matches_brute_force(spark):
     rows.append(("T", base, base + dt.timedelta(hours=1)))
     rows.append(("T", base + dt.timedelta(hours=1), base + dt.timedelta(hours=2)))  # touching merges
     df = spark.createDataFrame(rows, "k string, s timestamp, e timestamp")
-    got = sorted(tuple(r) for r in merge_intervals(df, "k", "s", "e")
-                 .select("k", "island_start", "island_end", "order_count").collect())
-    assert got == _brute_islands(rows)
+    for bucket_seconds in (7200, 86400, 86400 * 30):
+        got = sorted(tuple(r) for r in merge_intervals(df, "k", "s", "e", bucket_seconds)
+                     .select("k", "island_start", "island_end", "order_count").collect())
+        assert got == _brute_islands(rows), bucket_seconds
+
+
+def test_merge_intervals_carries_a_long_interval_over_later_buckets(spark):
+    def at(hour):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+
+    rows = [(None, at(0), at(100)), (None, at(30), at(31)), (None, at(99), at(101)), (None, at(102), at(103)), ("a", at(0), at(1))]
+    found = merge_intervals(spark.createDataFrame(rows, "k string, s timestamp, e timestamp"), "k", "s", "e").collect()
+    assert {(r.k, r.island_start, r.island_end, r.order_count) for r in found} == {
+        (None, at(0), at(101), 3), (None, at(102), at(103), 1), ("a", at(0), at(1), 1)}
+
+
+def test_best_cover_matches_brute_force(spark):
+    rnd = random.Random(3)
+    first = dt.date(1969, 11, 1)  # block numbers are negative before 1970
+    terms = []
+    for i in range(300):
+        begin = first + dt.timedelta(days=rnd.randint(0, 400))
+        terms.append((rnd.choice(["a", "b", "HOT", "HOT", "HOT"]), i, begin, begin + dt.timedelta(days=rnd.choice([0, 1, 7, 30, 90]))))
+    terms += [("b", 300, first, dt.date(9999, 12, 31)), ("a", 301, None, first), (None, 302, first, dt.date(9999, 12, 31)),
+              ("a", 303, first + dt.timedelta(days=9), first)]
+    days = [(k, first + dt.timedelta(days=d)) for k in ("a", "b", "HOT", "none") for d in range(-3, 500, 7)] + [("b", None), (None, first)]
+    found = best_cover(spark.createDataFrame(days + days[:5], "k string, day date"),
+                       spark.createDataFrame(terms, "k string, id int, begin date, stop date"), "k", "day", "begin", "stop",
+                       F.struct((-F.unix_date("begin")).alias("latest"), "id"))
+    want = {}
+    for key, day in days:
+        covering = [(-b.toordinal(), i) for k, i, b, e in terms if key and day and k == key and b and b <= day <= e]
+        if covering:
+            want[key, day] = min(covering)[1]
+    rows = found.collect()
+    assert {(r.k, r.day): r.best.id for r in rows} == want and len(rows) == len(want)
 
 
 def test_next_candidate_after_matches_brute_force(spark):
@@ -67,6 +101,25 @@ def test_latest_per_key_prefers_non_null_then_later(spark):
     assert {r.k: r.v for r in out.collect()} == {"a": "z", "b": "q"}
 
 
+def test_sla_deadlines_follow_the_latest_covering_contract(spark):
+    noon = dt.datetime(2025, 6, 10, 12)
+    cases = spark.createDataFrame(
+        [("C1", "S1", "HIGH", noon), ("C2", "S1", "LOW", dt.datetime(2025, 12, 31, 23)), ("C3", "S2", "CRITICAL", noon),
+         ("C4", "S1", None, noon), ("C5", "S1", "LOW", None), ("C6", None, "MEDIUM", noon)],
+        "case_id string, site_id string, priority string, created_at timestamp")
+    day = dt.date
+    contracts = spark.createDataFrame(
+        [("K3", "S1", day(2025, 6, 1), day(2025, 6, 10), "ACTIVE", 10, 50), ("K2", "S1", day(2025, 6, 1), day(2025, 6, 10), None, 5, 25),
+         ("K1", "S1", day(2025, 1, 1), day(2025, 12, 31), "EXPIRED", 8, 72), ("K0", "S1", day(2025, 6, 9), day(2025, 7, 1), "CANCELLED", 1, 4)],
+        "contract_id string, site_id string, start_date date, end_date date, contract_status string, response_sla_hours int, resolution_sla_hours int")
+    found = {r.case_id: (r.contract_id, r.response_hours, r.resolution_hours, r.response_due_at)
+             for r in assign_sla_deadlines(cases, contracts).collect()}
+    hours = dt.timedelta(hours=1)
+    assert found == {
+        "C1": ("K2", 2, 10, noon + 2 * hours), "C2": ("K1", 8, 72, dt.datetime(2026, 1, 1, 7)), "C3": (None, 5, 34, noon + 5 * hours),
+        "C4": ("K2", None, None, None), "C5": (None, 24, 168, None), "C6": (None, 18, 126, noon + 18 * hours)}
+
+
 def test_top_k_and_row_count(spark):
     from fieldspark.plans.measures import top_k
     from fieldspark.plans.quality import row_count
