@@ -16,7 +16,6 @@ import unicodedata
 
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,9 +136,8 @@ def masked_text(text: Column, fault: Column) -> Column:
 
 
 def note_feature_text(labeled: DataFrame) -> DataFrame:
-    return labeled.select("note_id", feature_text().alias("feature_text")).join(
-        labeled.select("note_id", "fault_label"), "note_id"
-    ).select("note_id", "feature_text", masked_text(F.col("feature_text"), F.col("fault_label")).alias("masked_text"))
+    return labeled.select("note_id", feature_text().alias("feature_text"), "fault_label").select(
+        "note_id", "feature_text", masked_text(F.col("feature_text"), F.col("fault_label")).alias("masked_text"))
 
 
 # -- grouped holdout -------------------------------------------------------------
@@ -265,14 +263,35 @@ def fit_classifier(train: DataFrame, label: str, classes: list[str], max_iter: i
     return lr.fit(data.select("features", "label", "weight"))
 
 
-def predict(model, df: DataFrame, classes: list[str], prefix: str) -> DataFrame:
-    arr = F.array(*[F.lit(c) for c in classes])
-    out = model.transform(df.select("note_id", "features"))
-    return out.select(
-        "note_id",
-        F.element_at(arr, F.col("prediction").cast("int") + 1).alias(f"predicted_{prefix}"),
-        F.round(F.array_max(vector_to_array("probability")), 6).alias(f"{prefix}_confidence"),
-    )
+def _top_probability(margins: Column, top: Column) -> Column:
+    return 1.0 / F.aggregate(margins, F.lit(0.0), lambda total, margin: total + F.exp(margin - top))
+
+
+def predict(models: dict, notes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The likeliest class of each note and its probability, for every kind of label at once.
+
+    `models` maps a kind to its logistic regression and class names. Term weights meet the coefficients of
+    their term and are summed per note and class, so no vectors are built. The coefficients, one row a term of
+    the vocabulary, are as bounded as that is. A note without a known term is scored by the intercepts alone.
+    """
+    spark = notes.sparkSession
+    matrices = [model.coefficientMatrix.toArray().T.tolist() for model, _ in models.values()]
+    terms = spark.createDataFrame(
+        [(i, *rows) for i, rows in enumerate(zip(*matrices))],
+        "index int, " + ", ".join(f"{kind} array<double>" for kind in models))
+    names = {kind: [f"_{kind}_{i}" for i in range(len(model.interceptVector))] for kind, (model, _) in models.items()}
+    sums = [F.sum(F.col("weight") * F.col(kind)[i]).alias(name) for kind in models for i, name in enumerate(names[kind])]
+    totals = weights.join(F.broadcast(terms), "index").groupBy("note_id").agg(*sums)
+    out = notes.select("note_id").join(totals, "note_id", "left")
+    for kind, (model, _) in models.items():
+        margins = [F.coalesce(name, F.lit(0.0)) + F.lit(float(base)) for name, base in zip(names[kind], model.interceptVector)]
+        out = out.withColumn(f"_{kind}", F.array(*margins))
+    shown = []
+    for kind, (_, classes) in models.items():
+        margins, top = F.col(f"_{kind}"), F.array_max(f"_{kind}")
+        shown += [F.element_at(F.array(*[F.lit(c) for c in classes]), F.array_position(margins, top).cast("int")).alias(f"predicted_{kind}"),
+                  F.round(_top_probability(margins, top), 6).alias(f"{kind}_confidence")]
+    return out.select("note_id", *shown)
 
 
 def classification_quality(df: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -70,11 +70,30 @@ class NoteEnrichment:
         train_terms = N.note_terms(self.texts.join(fit_on, "note_id"))
         return cut(N.fit_vocabulary(train_terms, fit_on.count()))
 
-    def _vectors(self, vocab: DataFrame, notes: DataFrame, text_col: str) -> DataFrame:
+    def _weights(self, vocab: DataFrame, notes: DataFrame, text_col: str = "feature_text") -> DataFrame:
         texts = self.texts.join(notes, "note_id").select("note_id", F.col(text_col).alias("feature_text"))
-        weights = N.tfidf_weights(N.note_terms(texts), vocab)
-        size = vocab.count()
-        return N.feature_vectors(notes.join(self.labeled, "note_id"), weights, max(size, 1))
+        return N.tfidf_weights(N.note_terms(texts), vocab)
+
+    def _train(self, folder: str, vocab: DataFrame, notes: DataFrame):
+        """Fit both classifiers on the given notes and save them with their vocabulary. What is returned was
+        read back, so the models that are evaluated and used are the saved ones."""
+        path = os.path.join(self.model_dir, folder)
+        vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        vocab = self.spark.read.parquet(os.path.join(path, "vocabulary"))
+        known = notes.join(self.labeled, "note_id")
+        vectors = cut(N.feature_vectors(known, self._weights(vocab, notes), max(vocab.count(), 1)))
+        models = {}
+        for kind, order in (("fault", FAULTS), ("priority", PRIORITY_CLASSES)):
+            seen = {r[0] for r in vectors.select(f"{kind}_label").distinct().collect()}
+            classes, saved = [c for c in order if c in seen], os.path.join(path, kind)
+            N.fit_classifier(vectors, f"{kind}_label", classes, self.max_iter).write().overwrite().save(saved)
+            models[kind] = LogisticRegressionModel.load(saved), classes
+        return vocab, models
+
+    def _score(self, trained, notes: DataFrame, text_col: str = "feature_text") -> DataFrame:
+        """Predictions from the text of the given notes."""
+        vocab, models = trained
+        return N.predict(models, notes, self._weights(vocab, notes, text_col))
 
     @cached_property
     def train_vocab(self) -> DataFrame:
@@ -85,23 +104,12 @@ class NoteEnrichment:
         texts = self.texts.join(self._side("train"), "note_id")
         return N.tfidf_weights(N.note_terms(texts), self.train_vocab).select("note_id", "term", "weight")
 
-    def _fit(self, vectors: DataFrame):
-        return (N.fit_classifier(vectors, "fault_label", FAULTS, self.max_iter),
-                N.fit_classifier(vectors, "priority_label", PRIORITY_CLASSES, self.max_iter))
-
-    def _score(self, models, vectors: DataFrame) -> DataFrame:
-        fm, pm = models
-        return N.predict(fm, vectors, FAULTS, "fault").join(N.predict(pm, vectors, PRIORITY_CLASSES, "priority"),
-                                                            "note_id")
-
     @cached_property
     def evaluation(self) -> DataFrame:
         """Quality on the plain and the label-masked holdout, with the release gates."""
-        models = self.holdout_models
         rows = []
         for holdout, col in (("plain", "feature_text"), ("masked", "masked_text")):
-            test = self._vectors(self.train_vocab, self._side("test"), col)
-            scored = self._score(models, test).join(self.labeled, "note_id")
+            scored = cut(self._score(self.holdout_models, self._side("test"), col).join(self.labeled, "note_id"))
             for label, actual, predicted, gate in (("fault", "fault_label", "predicted_fault", 0.85),
                                                    ("priority", "priority_label", "predicted_priority", 0.80)):
                 q = N.classification_quality(scored, actual, predicted)
@@ -113,18 +121,18 @@ class NoteEnrichment:
 
     @cached_property
     def holdout_models(self):
-        return self._fit(cut(self._vectors(self.train_vocab, self._side("train"), "feature_text")))
+        return self._train("evaluated", self.train_vocab, self._side("train"))
 
     @cached_property
     def holdout(self) -> dict[str, tuple[DataFrame, float]]:
         """Predictions with their true labels, and milliseconds per note from text to output, for the plain
         and the masked text of the holdout."""
-        models, notes = self.holdout_models, self._side("test")
+        trained, notes = self.holdout_models, self._side("test")
         labels = self.labeled.select("note_id", "fault_label", "priority_label")
         count, found = notes.count(), {}
         for text in ("feature_text", "masked_text"):
             began = time.perf_counter()
-            output = cut(self._output(self._score(models, self._vectors(self.train_vocab, notes, text))))
+            output = cut(self._output(self._score(trained, notes, text)))
             found[text] = output.join(labels, "note_id"), (time.perf_counter() - began) * 1000 / count
         return found
 
@@ -163,39 +171,20 @@ class NoteEnrichment:
         saved models. Later notes have no part in the vocabulary, its weights or the models."""
         created = self.w.staged("technician_notes").select("note_id", (
             F.col("created_at") < F.lit(trained_until).cast("timestamp")).alias("known"))
-        notes = self.labeled.select("note_id", "fault_label", "priority_label").join(created, "note_id")
-        known = cut(notes.where("known"))
-        folder = os.path.join(self.model_dir, "new_notes")
-        self._features(known.select("note_id")).write.mode("overwrite").parquet(os.path.join(folder, "vocabulary"))
-        vocabulary = self.spark.read.parquet(os.path.join(folder, "vocabulary"))
-        vectors = cut(self._vectors(vocabulary, known.select("note_id"), "feature_text"))
-        later = cut(self._vectors(vocabulary, notes.where("not coalesce(known, false)").select("note_id"), "feature_text"))
-        scored = later.select("note_id")
-        for kind, order in (("fault", FAULTS), ("priority", PRIORITY_CLASSES)):
-            seen = {r[0] for r in known.select(f"{kind}_label").distinct().collect()}
-            classes, path = [c for c in order if c in seen], os.path.join(folder, kind)
-            N.fit_classifier(vectors, f"{kind}_label", classes, self.max_iter).write().overwrite().save(path)
-            scored = scored.join(N.predict(LogisticRegressionModel.load(path), later, classes, kind), "note_id")
-        return cut(self._output(scored))
+        notes = self.labeled.select("note_id").join(created, "note_id")
+        known = cut(notes.where("known").select("note_id"))
+        later = notes.where("not coalesce(known, false)").select("note_id")
+        return cut(self._output(self._score(self._train("new_notes", self._features(known), known), later)))
 
     @cached_property
     def full_models(self):
-        """Refit on every note, save, and reload (the saved models are what scoring uses)."""
+        """Refit on every note; scoring uses the saved models."""
         everyone = self.labeled.select("note_id")
-        vocab = cut(self._features(everyone))
-        vectors = cut(self._vectors(vocab, everyone, "feature_text"))
-        fm, pm = self._fit(vectors)
-        fm.write().overwrite().save(os.path.join(self.model_dir, "fault"))
-        pm.write().overwrite().save(os.path.join(self.model_dir, "priority"))
-        vocab.write.mode("overwrite").parquet(os.path.join(self.model_dir, "vocabulary"))
-        loaded = (LogisticRegressionModel.load(os.path.join(self.model_dir, "fault")),
-                  LogisticRegressionModel.load(os.path.join(self.model_dir, "priority")))
-        return loaded, vocab, vectors
+        return self._train("published", self._features(everyone), everyone)
 
     def score(self) -> DataFrame:
-        """Predictions of the fitted models for every labelled note (not materialized)."""
-        models, _, vectors = self.full_models
-        return self._score(models, vectors)
+        """Predictions of the fitted models for every labelled note, from its text (not materialized)."""
+        return self._score(self.full_models, self.labeled.select("note_id"))
 
     @cached_property
     def scores(self) -> DataFrame:
