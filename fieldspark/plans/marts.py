@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldspark.functions import columns as fc
+from fieldspark.operators.percentiles import exact_percentile
 from fieldspark.plans.metrics import not_cancelled
 
 MONEY_SUM = "decimal(38,2)"
@@ -169,7 +170,7 @@ def _true_share(flag: str) -> Column:
 def kpi_row(as_of: Column, cases: DataFrame, ftf: DataFrame, repeat: DataFrame, downtime: DataFrame,
             part_lines: DataFrame, costs: DataFrame, alerts: DataFrame, resolution_hours: Column,
             response_outcome: Column, resolution_outcome: Column) -> DataFrame:
-    """The twelve KPIs as one row: seven one-row aggregates joined together."""
+    """The twelve KPIs as one row: one-row aggregates joined together. The median is null without a resolved case."""
     live = not_cancelled()
     c = cases.agg(
         fc.count_if(F.col("is_open") & (F.col("created_at") <= as_of)).alias("open_case_count"),
@@ -179,8 +180,9 @@ def kpi_row(as_of: Column, cases: DataFrame, ftf: DataFrame, repeat: DataFrame,
         fc.safe_divide(fc.count_if(resolution_outcome), F.count(resolution_outcome))
         .alias("resolution_sla_compliance_rate"),
         F.avg(F.when(live, resolution_hours)).alias("mean_resolution_hours"),
-        F.median(F.when(live, resolution_hours)).cast("double").alias("median_resolution_hours"),
     )
+    resolved = cases.where(live).select(F.lit(1).alias("_all"), resolution_hours.alias("_hours"))
+    median = exact_percentile(resolved, "_all", "_hours", 0.5, "median_resolution_hours").drop("_all")
     f = ftf.agg(_true_share("first_time_fixed").alias("first_time_fix_rate"))
     r = repeat.agg(_true_share("repeat_failure").alias("repeat_failure_rate"))
     d = downtime.agg(F.coalesce(F.sum("downtime_hours"), F.lit(0.0)).alias("total_downtime_hours"))
@@ -190,7 +192,7 @@ def kpi_row(as_of: Column, cases: DataFrame, ftf: DataFrame, repeat: DataFrame,
     a = alerts.where(F.col("raised_at") <= as_of).agg(
         fc.safe_divide(fc.count_if(F.col("converted_to_case")), F.count(F.lit(1))).alias("alert_to_case_conversion_rate")
     )
-    row = c.crossJoin(f).crossJoin(r).crossJoin(d).crossJoin(p).crossJoin(k).crossJoin(a)
+    row = c.join(median, F.lit(True), "left").crossJoin(f).crossJoin(r).crossJoin(d).crossJoin(p).crossJoin(k).crossJoin(a)
     return row.withColumn("reporting_as_of", as_of).select(*KPI_COLUMNS)
 
 
