@@ -1,7 +1,7 @@
 """Data-quality assertions on the built tables.
 
-Each check counts its failing rows with one aggregate per table, so a table is
-scanned once however many checks it carries. A check passes with 0 failures.
+Each check counts its failing rows and passes with 0. The null and value checks
+of a table share one scan; keys and references need an exchange each.
 """
 
 from __future__ import annotations
@@ -23,8 +23,21 @@ def _result(check: str, table: str, column: str, failing: DataFrame) -> DataFram
     )
 
 
-def not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _result("not_null", table, column, df.agg(fc.count_if(F.col(column).isNull()).alias("failing_rows")))
+def not_null(column: str) -> tuple[str, str, Column]:
+    return "not_null", column, F.col(column).isNull()
+
+
+def accepted_values(column: str, values: tuple[str, ...]) -> tuple[str, str, Column]:
+    return "accepted_values", column, ~F.col(column).isin(*values)
+
+
+def value_checks(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """Results of all checks that look at single rows, from one scan of the table. A null condition passes."""
+    counts = df.agg(*[F.count_if(failing).alias(str(i)) for i, (_, _, failing) in enumerate(checks)])
+    rows = [F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.when(F.col(str(i)) == 0, "PASS").otherwise("FAIL").alias("status"), F.col(str(i)).alias("failing_rows"))
+            for i, (check, column, _) in enumerate(checks)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def unique(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -35,11 +48,6 @@ def unique(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     return _result("unique", table, ",".join(columns), failing)
 
 
-def accepted_values(df: DataFrame, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
-    bad = F.col(column).isNotNull() & ~F.col(column).isin(*values)
-    return _result("accepted_values", table, column, df.agg(fc.count_if(bad).alias("failing_rows")))
-
-
 def relationships(child: DataFrame, table: str, column: str, parent: DataFrame, field: str) -> DataFrame:
     keys = parent.select(F.col(field).alias(column)).distinct()
     orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
@@ -87,11 +95,9 @@ def model_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     results = []
     for name, (key, skey, enums, refs) in TABLE_RULES.items():
         df = tables[name]
-        for c in key + ([skey] if skey else []):
-            results.append(not_null(df, name, c))
+        present = [not_null(c) for c in key + ([skey] if skey else [])]
+        results.append(value_checks(df, name, present + [accepted_values(c, values) for c, values in enums.items()]))
         results.append(unique(df, name, key))
-        for c, values in enums.items():
-            results.append(accepted_values(df, name, c, values))
         for c, parent in refs.items():
             results.append(relationships(df, name, c, tables[parent], PARENT_FIELD[parent]))
     return reduce(DataFrame.unionByName, results)
