@@ -1,9 +1,14 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
 A run counts from a number of lines on, or with fewer lines from a number of words on, so that a long
-paragraph is found between any neighbours. Every such run of up to `run` lines is a window. Windows
-are grouped by a hash of their lines, all but the first of a group are deleted, and those that touch
-merge into maximal runs.
+paragraph is found between any neighbours. Every such run of up to `run` lines is a window, and the line
+with the least hash in a window is its fingerprint. Equal windows have equal fingerprints, so only lines that
+are a fingerprint in two places can lie in a repeated run.
+
+The places of each such line are joined, and the match is extended before and after it as far as its windows
+reach. This does not compare places in pairs, whose number would grow with the square of a common line's:
+every window around the line looks up its first place. All later ones are deleted, and those that touch merge
+into maximal runs.
 """
 
 from __future__ import annotations
@@ -15,21 +20,28 @@ RUN = 3
 WORDS = 50
 
 
-def _windows(docs: DataFrame, run: int, words: int) -> DataFrame:
-    """Windows of `run` lines, and shorter ones of at least `words` words: the document, their first line,
-    their number of lines and a hash of them."""
+def _fingerprints(docs: DataFrame, run: int, words: int) -> DataFrame:
+    """Lines that are the fingerprint of a window: the document, the line's hash, and those windows with their
+    first line, their number of lines and a hash of them."""
     hashes = F.transform("lines", lambda line: F.xxhash64(F.trim(line)))
     counts = F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+")))
 
-    def of(size: int) -> Column:
-        starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size)).otherwise(F.array().cast("array<int>"))
+    def window(at: Column, before: int, size: int) -> Column:
+        """The window that begins `before` lines above this one, if this line is the first with its least hash."""
+        start = at - before
+        lines = F.array(*[F.get("hashes", start + n) for n in range(size)])
+        counts_here = (start >= 0) & (start + size <= F.size("hashes"))
         if size < run:
-            starts = F.filter(starts, lambda i: sum((F.get("counts", i + n) for n in range(size)), F.lit(0)) >= words)
-        return F.transform(starts, lambda i: F.struct(i.alias("line"), F.lit(size).alias("size"), F.slice("hashes", i + 1, size).alias("window")))
+            counts_here &= sum((F.get("counts", start + n) for n in range(size)), F.lit(0)) >= words
+        return F.when(counts_here & (F.array_position(lines, F.array_min(lines)) == before + 1), F.struct(
+            start.alias("line"), F.lit(size).alias("size"), F.struct(F.xxhash64(lines), F.hash(lines)).alias("window")))
+
+    def around(line_hash: Column, at: Column) -> Column:
+        windows = [window(at, before, size) for size in range(1, run + 1) for before in range(size)]
+        return F.struct(line_hash.alias("fingerprint"), F.array_compact(F.array(*windows)).alias("windows"))
 
     return (docs.select("doc_id", "version", hashes.alias("hashes"), counts.alias("counts"))
-            .select("doc_id", "version", F.inline(F.concat(*[of(size) for size in range(1, run + 1)])))
-            .select("doc_id", "version", "line", "size", F.struct(F.xxhash64("window"), F.hash("window")).alias("window")))
+            .select("doc_id", "version", F.inline(F.filter(F.transform("hashes", around), lambda line: F.size(line["windows"]) > 0))))
 
 
 def delete_repeated_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text",
@@ -43,7 +55,9 @@ def delete_repeated_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc
     """
     split = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumns({
         "version": F.xxhash64("text"), "lines": F.coalesce(F.split("text", "\n", -1), F.array().cast("array<string>"))})
-    windows = _windows(split, run, words)
+    marked = _fingerprints(split, run, words)
+    shared = marked.groupBy("fingerprint").count().filter("count > 1")
+    windows = marked.join(shared, "fingerprint", "left_semi").select("doc_id", "version", F.inline("windows"))
 
     place = F.struct("doc_id", "version", "line")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
