@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from extract_rows import row, tables
 from fieldspark.plans import history as H
 from fieldspark.plans import loading as L
-from fieldspark.plans.validation import validate
+from fieldspark.plans.validation import ValidationResult, validate
 
 W1, W2, W3 = "20240107", "20240114", "20240121"
 
@@ -90,6 +90,16 @@ def test_replays_and_reverts_load_nothing(spark):
     assert audit[("2024-01-14", "customers")] == (1, 0, 0, 1, "COMPLETED_WITH_SKIPS")
 
 
+def test_a_dataset_is_validated_without_reading_those_it_does_not_refer_to(spark):
+    raw = tables(spark, [row("customers", W1, 2, customer_id="CUST-000001"),
+                         row("sites", W1, 2, site_id="SITE-000001", customer_id="CUST-000001"),
+                         row("sites", W1, 3, site_id="SITE-000002", customer_id="CUST-000002")])
+    for name in set(raw) - {"customers", "sites"}:
+        raw[name] = raw[name].limit(0).unionByName(raw["customers"].select(
+            *[F.raise_error(F.lit(f"{name} was read")).cast(kind).alias(column) for column, kind in raw[name].dtypes]))
+    assert [r.site_id for r in ValidationResult(raw).accepted("sites").collect()] == ["SITE-000001"]
+
+
 def test_asset_history_opens_versions_only_on_later_timestamps(spark):
     v1 = dict(asset_id="AST-000001", site_id="SITE-000001", updated_at="2024-01-01T00:00:00Z")
     v2 = dict(v1, criticality="LOW", updated_at="2024-01-10T00:00:00Z")
