@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from extract_rows import row, tables
 from fieldspark.plans import history as H
 from fieldspark.plans import loading as L
+from fieldspark.plans import validation
 from fieldspark.plans.validation import ValidationResult, validate
 
 W1, W2, W3 = "20240107", "20240114", "20240121"
@@ -100,6 +101,23 @@ def test_a_dataset_is_validated_without_reading_those_it_does_not_refer_to(spark
     assert [r.site_id for r in ValidationResult(raw).accepted("sites").collect()] == ["SITE-000001"]
 
 
+def test_rows_are_judged_at_once_unless_a_parent_may_change(spark, monkeypatch):
+    raw = tables(spark, [row("customers", W1, 2, customer_id="CUST-000001"),
+                         row("customers", W1, 3, customer_id="CUST-000002", customer_region="NORTHWEST"),
+                         row("sites", W1, 2, site_id="SITE-000001", customer_id="CUST-000001", region="NORTHWEST"),
+                         row("sites", W1, 3, site_id="SITE-000002", customer_id="CUST-000002")])
+    by_round, checked = validation._failures_by_round, []
+
+    def noted(rows, name, parents):
+        checked.extend(r.source_row for r in rows.collect())
+        return by_round(rows, name, parents)
+
+    monkeypatch.setattr(validation, "_failures_by_round", noted)
+    got = {r.source_row: (r.round, [i.code for i in r.issues]) for r in ValidationResult(raw).rejections("sites").collect()}
+    assert got == {2: (1, ["INVALID_ENUM_VALUE"]), 3: (2, ["UNKNOWN_FOREIGN_KEY"])}
+    assert checked == [3]
+
+
 def test_asset_history_opens_versions_only_on_later_timestamps(spark):
     v1 = dict(asset_id="AST-000001", site_id="SITE-000001", updated_at="2024-01-01T00:00:00Z")
     v2 = dict(v1, criticality="LOW", updated_at="2024-01-10T00:00:00Z")
