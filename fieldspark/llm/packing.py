@@ -50,11 +50,12 @@ class WordIds(dict):
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
     words in a row. It lower-cases, takes a run of letters as one unit, and a full stop or comma after
     letters as another. So `Word,` is looked up as `word` and `,`, and only units that are new are
-    encoded. The first `LIMIT` words stay, frequent ones among them; later ones are held until the
-    next call of `learn`.
+    encoded, when they are first looked up. The first `LIMIT` words stay, frequent ones among them;
+    of later ones at most `LATER` are held at a time.
     """
 
     LIMIT = 400_000
+    LATER = 100_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -75,33 +76,39 @@ class WordIds(dict):
     def encoded(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn_one(self, word: str, into: dict[str, bytes]) -> None:
+    def _learn(self, word: str, into: dict[str, bytes]) -> bytes:
         unit = word[:-1] if word[-1] in self.stops else word
         lower = unit.lower()
         if not lower.isalpha() or "Σ" in unit or not unicodedata.is_normalized("NFC", lower):
-            into[word] = self.encoded(word)
-            return
+            into[word] = ids = self.encoded(word)
+            return ids
         ids = self.get(lower) or self.rare.get(lower)
         if ids is None:
             tokens = self.tokenizer.model.tokenize(lower.translate(self.letters))
             ids = into[lower] = array("I", [t.id for t in tokens]).tobytes()
         if unit is not word:
-            into[word] = ids + self.stops[word[-1]]
-        elif word != lower:
+            ids += self.stops[word[-1]]
+        if word != lower:
             into[word] = ids
-
-    def learn(self, words: set[str]) -> None:
-        self.rare = {}
-        for word in words.difference(self):
-            self._learn_one(word, self if len(self) < self.LIMIT else self.rare)
+        return ids
 
     def __missing__(self, word: str) -> bytes:
-        return self.rare[word]
+        if len(self) < self.LIMIT:
+            return self._learn(word, self)
+        ids = self.rare.get(word)
+        if ids is None:
+            if len(self.rare) >= self.LATER:
+                self.rare.clear()
+            ids = self._learn(word, self.rare)
+        return ids
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words before they are looked up."""
+        for word in words:
+            self[word]
 
     def of_texts(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+        return (b"".join(map(self.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts)
 
 
 class TextIds:

@@ -57,3 +57,13 @@ def test_every_document_is_packed_without_gaps(documents, name):
 
 def test_empty_table(documents):
     assert pack_documents(documents([]), tokenizer_json()).collect() == []
+
+
+def test_words_are_encoded_once_when_many_are_known(monkeypatch):
+    monkeypatch.setattr(WordIds, "LIMIT", 1)
+    ids, encoded = WordIds(tokenizer_json()), []
+    encode = ids.encoded
+    monkeypatch.setattr(ids, "encoded", lambda word: encoded.append(word) or encode(word))
+    first, again = (list(ids.of_texts(["x1 y2 x1"])) for _ in range(2))
+    assert first == again == [encode("x1 y2 x1")]
+    assert sorted(encoded) == ["x1", "y2"]
