@@ -2,7 +2,7 @@
 
 Two sets with a Jaccard similarity of at least t share one of their rarest elements: if each set is
 sorted in one common order, it is enough to compare the first (1 - t) of it, its prefix. Documents
-with equal sets are taken as one, and those with equal prefixes and sizes form a group. Groups that
+with equal sets are taken as one, and those with equal rare elements and sizes form a group. Groups that
 share a prefix element and whose sizes fit make a pair, the pair is expanded to its members, and these
 are verified against their whole sets. Pairs with the most central document of each prefix element
 come first; what they connect needs no further pairs, so a large group of near copies costs about as
@@ -10,7 +10,9 @@ many pairs as it has members.
 
 The common order puts frequent n-grams last, so that boilerplate does not bring documents together.
 Any order gives the same links, so the counts behind it may be rough: each task counts its own
-texts and reports what it saw more than once, and only the `FREQUENT` highest sums are kept.
+texts and reports what it saw more than once, and only the `FREQUENT` highest sums are kept. Of the
+others a fixed share, chosen by hash, comes first and is counted exactly. A text without near copies has
+enough elements there that no other text has, so phrases that texts share by chance do not make pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from fieldspark.session import cut, discard
 
 FREQUENT = 500_000  # n-grams in the table that every task holds: 6 MB
 COUNTED = 4_000_000  # n-grams that a task counts at once
+EXACT = np.uint64((1 << 64) // 5)  # n-grams with lower hashes are counted exactly, unless they are frequent
 SKETCH_WORDS = 32  # 2,048 bits tell sets of a few thousand n-grams apart
 LARGE_SKETCH = 4096  # bits
 BROADCAST_IDS = 1_000_000  # 8 MB
@@ -89,7 +92,7 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """For each document the size of its set, a 128-bit hash and a sketch of it, and its prefix.
+    """For each document the size of its set, a 128-bit hash and a sketch of it, and the elements its prefix is chosen from.
 
     The sketch has a bit for each residue of the hashes, set if an odd number of elements have it.
     The bits in which two sketches differ are no more than the elements in which the sets differ.
@@ -114,7 +117,8 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
                 at = np.minimum(np.searchsorted(grams, own[looked_up]), max(0, len(grams) - 1))
                 weight = np.zeros(size, np.int64)
                 weight[looked_up] = np.where(grams[at] == own[looked_up], times[at], 0) if len(grams) else 0
-                prefix = own[weight == 0][:length]
+                rare = own[weight == 0]
+                prefix = rare[:max(length, int(np.searchsorted(rare, EXACT)))]
                 if len(prefix) < length:
                     prefix = own[np.lexsort((own, weight))[:length]]
                 sketches.append(_odd_residues(own, 64 * SKETCH_WORDS).view(np.int64))
@@ -132,17 +136,23 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     return arrow_map(docs, convert, f"id {kind}, n long, h1 long, h2 long, prefix array<long>, {sketch}")
 
 
-def _postings(groups: DataFrame) -> DataFrame:
+def _postings(groups: DataFrame, similarity: int) -> DataFrame:
     """`gram, gid, n, weight`: the prefix elements that several groups have.
 
+    A group with more elements than its prefix needs takes those that the fewest groups have. What it has alone is
+    counted but not kept.
+
     Copies share many elements, and elements of exactly the same groups would bring the same pairs again and again. One
     of them stands for all; `weight` is their number.
     """
-    gram = Window.partitionBy("gram")
-    shared = cut(groups.select(F.explode("prefix").alias("gram"), "gid", "n").withColumn("met", F.count("*").over(gram))
-                 .filter("met > 1").drop("met"))
+    gram, group = Window.partitionBy("gram"), Window.partitionBy("gid")
+    length = F.expr(f"n - (n * {similarity} + 99) div 100 + 1")
+    met = (groups.select(F.explode("prefix").alias("gram"), "gid", "n", (F.size("prefix") - length).alias("spare"))
+           .withColumn("met", F.count("*").over(gram)).filter("met > 1"))
+    shared = cut(met.withColumns({"place": F.row_number().over(group.orderBy("met", "gram")), "held": F.count("*").over(group)})
+                 .filter("place <= held - spare").select("gram", "gid", "n"))
     of_gram = shared.groupBy("gram").agg(F.count("*").alias("met"), F.bit_xor(F.xxhash64("gid")).alias("g1"),
-                                         F.bit_xor(F.xxhash64(F.lit(1), "gid")).alias("g2"))
+                                         F.bit_xor(F.xxhash64(F.lit(1), "gid")).alias("g2")).filter("met > 1")
     chosen = of_gram.groupBy("met", "g1", "g2").agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
     postings = cut(shared.join(chosen.select("gram", "weight"), "gram"))
     discard(shared)
@@ -281,7 +291,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: int = 80, id_col
     keyed = distinct.withColumn("key", F.xxhash64("prefix"))
     groups = keyed.groupBy("n", "key").agg(F.min("id").alias("gid"), F.first("prefix").alias("prefix"))
     members = cut(keyed.drop("prefix", "h1", "h2").join(groups.drop("prefix"), ["n", "key"]).drop("key"))
-    postings = _postings(groups)
+    postings = _postings(groups, similarity)
 
     # Only components are wanted, so pairs that the central documents already connect need no check.
     central = cut(_central_pairs(members, postings, similarity))

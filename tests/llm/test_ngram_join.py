@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fieldspark.llm import ngram_join
 from fieldspark.llm.ngram_join import similar_groups
 from tests.llm.conftest import ODD
 
@@ -48,3 +49,18 @@ def test_odd_rows(documents):
     assert all(r.component_id == r.doc_id for r in found)
     assert {r.doc_id: r.n_shingles for r in found if r.doc_id in (1, 2, 3, 4)} == {1: 0, 2: 0, 3: 0, 4: 1}
     assert similar_groups(documents([])).collect() == []
+
+
+def test_phrases_shared_by_chance_make_no_pairs(documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1)  # a large corpus repeats more n-grams than the table holds
+    rows = [(i, " ".join([f"w{i}x{j}" for j in range(300)] + [f"p{i // 2}x{j}" for j in range(40)])) for i in range(40)]
+    sets = ngram_join._sets(documents(rows).selectExpr("doc_id id", "text"), 3, 90)
+    assert ngram_join._postings(sets.selectExpr("id gid", "n", "prefix"), 90).count() == 0
+
+
+@pytest.mark.parametrize(("words", "similarity"), [(3, 90), (1, 50)])
+def test_links_do_not_depend_on_the_table_of_frequent_ngrams(documents, monkeypatch, words, similarity):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1)
+    rows = near_copies()
+    found = similar_groups(documents(rows), words, similarity).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, words, similarity)
